@@ -25,36 +25,26 @@ EXCLUSION = "exclusion"
 WORLD_GROUP = "world"
 
 
-def _both_null_or_sum(a: F.Column, b: F.Column) -> F.Column:
-    return F.when(a.isNull() & b.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(a, F.lit(0.0)) + F.coalesce(b, F.lit(0.0)))
-
-
 def fold_special_entities(panel: DataFrame, folds: DataFrame,
                           measures: list[str] | None = None) -> DataFrame:
     """Add each special emitter's values to its host, keeping the special row itself.
 
-    A NULL counts as zero unless both sides are NULL.  A host without a row in
-    a year where its special emitter has one gets a row holding the special
-    emitter's values.  ``folds`` is a short fixed list, so it is broadcast.
+    Each row of a special emitter is emitted twice, once as itself and once
+    relabelled as its host, and rows are then summed per key: a NULL counts as
+    zero unless every summand is NULL, and a host without a row in a year where
+    its special emitter has one gets a row holding the special emitter's
+    values.  The panel is read once; ``folds`` is a short fixed list and is
+    broadcast.  Only ``measures`` are carried.
     """
     measures = measures or config.MEASURES
     pairs = F.broadcast(folds.select(
         F.col("special_entity").alias(config.ENTITY), F.col("host_entity")))
-    added = (
-        panel.join(pairs, config.ENTITY)
-        .groupBy(F.col("host_entity").alias(config.ENTITY), config.TIME)
-        .agg(*[F.sum(c).alias(c) for c in measures])
-    )
-    p, a = panel.alias("p"), added.alias("a")
-    keys = [config.ENTITY, config.TIME]
-    joined = p.join(a, keys, "full")
-    others = [c for c in panel.columns if c not in keys and c not in measures]
-    return joined.select(
-        *keys,
-        *[_both_null_or_sum(F.col(f"p.{c}"), F.col(f"a.{c}")).alias(c) for c in measures],
-        *[F.col(f"p.{c}") for c in others],
-    )
+    tagged = panel.join(pairs, config.ENTITY, "left")
+    keys = F.when(
+        F.col("host_entity").isNull(), F.array(F.col(config.ENTITY))
+    ).otherwise(F.array(F.col(config.ENTITY), F.col("host_entity")))
+    copies = tagged.select(F.explode(keys).alias(config.ENTITY), config.TIME, *measures)
+    return copies.groupBy(config.ENTITY, config.TIME).agg(*[F.sum(c).alias(c) for c in measures])
 
 
 def leaf_names(locations: DataFrame, folds: DataFrame) -> DataFrame:

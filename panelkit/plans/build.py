@@ -83,7 +83,13 @@ class PanelBuild:
 
     @cached_property
     def folded(self) -> DataFrame:
-        return groups.fold_special_entities(self.merged, self.tables.entity_folds)
+        """The merged panel with special emitters folded into their hosts.
+
+        Group totals, reconciliations and denominators all read it, so it is
+        materialised once instead of being re-derived from the deliveries by
+        every branch.
+        """
+        return materialize(groups.fold_special_entities(self.merged, self.tables.entity_folds))
 
     @cached_property
     def combined_energy(self) -> DataFrame:
@@ -141,7 +147,7 @@ class PanelBuild:
         dens = self.denominators.select(
             F.col("location").alias(config.ENTITY), config.TIME, "population", "gdp")
         own_energy = self.combined_energy.select(*KEYS, "primary_energy_consumption")
-        base = self.folded.join(dens, KEYS, "left").join(own_energy, KEYS, "left")
+        base = materialize(self.folded.join(dens, KEYS, "left").join(own_energy, KEYS, "left"))
         plain = self._location_rows(base).withColumn("is_aggregate", F.lit(False))
         computed = (
             self.group_rows(base, DENOMINATOR_COLUMNS)
@@ -176,9 +182,13 @@ class PanelBuild:
         return metadata.unique_indicators(self.tables.indicators)
 
     def latest_year_value(self) -> int | None:
-        """Greatest year of the merged panel (one scalar, computed once)."""
+        """Greatest year of the merged panel (one scalar, computed once).
+
+        The merged panel has a row for every year of an accepted delivery, so
+        the accepted deliveries give the same year without building the panel.
+        """
         if not hasattr(self, "_latest_year"):
-            row = latest_year(self.merged).first()
+            row = latest_year(self.accepted).first()
             self._latest_year = row["latest_year"] if row else None
         return self._latest_year
 

@@ -68,12 +68,15 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/panelkit/{purpose}/{run_id()}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, purpose: str = "stages") -> DataFrame:
     """Cut the lineage of a DataFrame that several branches of a plan reuse.
 
-    The rows are written once to the shared checkpoint folder, so reuse costs a
-    read instead of a recomputation, and a lost executor does not send the job
-    back to the raw deliveries.
+    The rows are written once as Parquet to a fresh folder under the shared
+    checkpoint folder and read back, so reuse costs a columnar read (with
+    column pruning and filter pushdown) instead of a recomputation, and a lost
+    executor does not send the job back to the raw deliveries.  Unlike an RDD
+    checkpoint this runs the plan once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
