@@ -82,8 +82,21 @@ def memberships(members: DataFrame, exclusions: DataFrame) -> DataFrame:
     return direct.unionByName(excl).distinct()
 
 
+def panel_memberships(typed: DataFrame) -> DataFrame:
+    """One membership per ``(group_name, member_name)``, whatever kinds list it.
+
+    A panel has one row per group and year, so a name listed under two kinds
+    is one group whose members are the union of both lists (each counted once).
+    World is always computed from every leaf and is never a listed group.
+    """
+    return (
+        typed.where(F.col("group_name") != config.WORLD)
+        .select("group_name", F.lit("group").alias("group_type"), "member_name").distinct()
+    )
+
+
 def group_sums(leaves: DataFrame, membership: DataFrame, columns: list[str]) -> DataFrame:
-    """Per ``(group, year)`` the sum of each column over member leaf rows.
+    """Per ``(group, group_type, year)`` the sum of each column over member leaf rows.
 
     Only groups with at least one member row that year get a row; a column is
     NULL when no member has a value.  ``country`` holds the group name and

@@ -106,16 +106,23 @@ class PanelBuild:
         t = self.tables
         return groups.leaf_rows(panel, t.locations, t.entity_folds)
 
-    def group_rows(self, panel: DataFrame, extra: list[str] | None = None) -> DataFrame:
-        """Computed rows of every group (continents, World, income, exclusions) over ``panel``."""
+    def group_rows(self, panel: DataFrame, extra: list[str] | None = None,
+                   by_kind: bool = False) -> DataFrame:
+        """Computed rows of every group (continents, World, income, exclusions) over ``panel``.
+
+        With ``by_kind`` each kind of group is summed over its own member list
+        (``group_type`` tells which); otherwise a group has one row per year
+        over all the members any kind lists for it, as the panel needs.
+        """
         extra = extra or []
         leaves = self.leaves(panel)
-        sums = groups.group_sums(leaves, self.membership, config.MEASURES + extra)
+        membership = self.membership if by_kind else groups.panel_memberships(self.membership)
+        sums = groups.group_sums(leaves, membership, config.MEASURES + extra)
         world = groups.world_rows(leaves, panel, config.MEASURES, extra)
         return sums.unionByName(world)
 
     def aggregates(self, *types: str) -> DataFrame:
-        rows = self.group_rows(self.folded)
+        rows = self.group_rows(self.folded, by_kind=True)
         return rows.where(F.col("group_type").isin(*types)).select(*KEYS, *config.MEASURES)
 
     def _location_rows(self, panel: DataFrame) -> DataFrame:

@@ -107,6 +107,11 @@ member_sums AS (
     SELECT m.group_name AS country, m.gtype, l.year, {_cols('sum(l.{c}) AS {c}')}
     FROM leaves l JOIN members m ON m.member_name = l.country GROUP BY ALL
 ),
+panel_members AS (SELECT DISTINCT group_name, member_name FROM members WHERE group_name <> 'World'),
+panel_member_sums AS (
+    SELECT m.group_name AS country, 'group' AS gtype, l.year, {_cols('sum(l.{c}) AS {c}')}
+    FROM leaves l JOIN panel_members m ON m.member_name = l.country GROUP BY ALL
+),
 world_years AS (SELECT year FROM leaves UNION SELECT year FROM folded WHERE country = 'World'),
 leaf_sums AS (SELECT year, {_cols('sum({c}) AS {c}')} FROM leaves GROUP BY year),
 world AS (
@@ -122,7 +127,9 @@ group_totals AS (
     WHERE country <> 'World'
       AND country NOT IN (SELECT group_name FROM group_members UNION SELECT group_name FROM group_exclusions)
     UNION ALL
-    SELECT country, year, {_cols('{c}')}, true FROM group_rows
+    SELECT country, year, {_cols('{c}')}, true FROM panel_member_sums
+    UNION ALL
+    SELECT country, year, {_cols('{c}')}, true FROM world
 )"""
 
 DENOMINATED = PANEL + f""",
@@ -158,7 +165,7 @@ leaf_dens AS (
 group_dens AS (
     SELECT m.group_name AS country, l.year, sum(l.population) AS population, sum(l.gdp) AS gdp,
            sum(l.pce) AS pce
-    FROM leaf_dens l JOIN members m ON m.member_name = l.country GROUP BY ALL
+    FROM leaf_dens l JOIN panel_members m ON m.member_name = l.country GROUP BY ALL
     UNION ALL
     SELECT 'World', year, sum(population), sum(gdp), sum(pce) FROM leaf_dens GROUP BY year
 ),
