@@ -7,6 +7,10 @@ at most nine binary fraction digits, so ``x * 512`` is an exact integer and
 ``x`` equals that integer times 0.001953125 (2**-9) exactly in decimal; the
 decimal is then rounded half to even.  Beyond 2**63 / 512 every double is an
 integer and ``format_number`` prints it exactly enough for the purpose.
+
+One value slips through ``format_number``: the tie just below the first
+printed digit (0.0005 for three decimals), whose binary value lies above the
+tie but which Java rounds down.  Its correct text is computed once here.
 """
 
 from __future__ import annotations
@@ -26,6 +30,12 @@ def format_fixed(x: Column, decimals: int = 3) -> Column:
     exact = F.bround(scaled * F.lit(0.001953125).cast("decimal(10,9)"), decimals)
     large = exact.cast(f"decimal(30,{decimals})").cast("string")
     big = F.abs(x)
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(
-        (big >= F.lit(_EXACT_FROM)) & (big < F.lit(_EXACT_UNTIL)), large
-    ).otherwise(small)
+    tie = float(f"5e-{decimals + 1}")
+    tie_text = "%.*f" % (decimals, tie)
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when((big >= F.lit(_EXACT_FROM)) & (big < F.lit(_EXACT_UNTIL)), large)
+        .when(x == F.lit(tie), F.lit(tie_text))
+        .when(x == F.lit(-tie), F.lit("-" + tie_text))
+        .otherwise(small)
+    )
