@@ -78,11 +78,11 @@ def assert_same_rows(actual_cols, actual_rows, expected_cols, expected_rows, rel
     """
     assert list(actual_cols) == list(expected_cols), (actual_cols, expected_cols)
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
-    if keys:
-        idx = [list(actual_cols).index(k) for k in keys]
-        key = lambda r: _sort_key([r[i] for i in idx])
-    else:
-        key = _sort_key
+    idx = [list(actual_cols).index(k) for k in keys] if keys else None
+
+    def key(row):
+        return _sort_key([row[i] for i in idx] if idx else row)
+
     a = sorted(([_canon(v) for v in r] for r in actual_rows), key=key)
     e = sorted(([_canon(v) for v in r] for r in expected_rows), key=key)
     for ra, re_ in zip(a, e):
