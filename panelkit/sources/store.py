@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,13 +42,6 @@ class ObservationStore:
         winners = latest_observations(accepted, keep_received_at=True).select(*STORED_COLUMNS)
         winners.withColumn("batch", F.lit(bid)).write.mode("append").partitionBy("batch").parquet(self.root)
 
-    def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.root).schema
-            return True
-        except Exception:
-            return False
-
     def read(self) -> DataFrame:
         """The stored table: one row per cell, the winner over every batch."""
         stored = self.spark.read.parquet(self.root).select(*STORED_COLUMNS)
@@ -67,7 +61,7 @@ def current_release(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest committed release under ``root``, None when there is none."""
     try:
         commits = spark.read.parquet(f"{root.rstrip('/')}/_releases")
-    except Exception:
+    except AnalysisException:
         return None
     row = commits.agg(F.max("release").alias("r")).first()
     return f"{root.rstrip('/')}/{row['r']}" if row and row["r"] else None
