@@ -690,3 +690,74 @@ STATEMENTS: dict[str, str] = {
     "export_panel_csv": EXPORT_PANEL_CSV_SQL,
     "stream_release_lateness": STREAM_RELEASE_LATENESS_SQL,
 }
+
+
+APPLY_METADATA_OVERRIDES_SQL = _with(_OVERRIDDEN, "SELECT * FROM overridden")
+
+PUBLISHED_COLUMNS = _PANEL_COLUMNS
+
+_PUBLISHED_VALUES = ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(PUBLISHED_COLUMNS))
+
+UNDOCUMENTED_COLUMNS_SQL = _with(_OVERRIDDEN, f"""
+, published(column_name, position) AS (VALUES {_PUBLISHED_VALUES})
+SELECT t.table_name, p.column_name
+FROM (SELECT DISTINCT table_name FROM codebook) t CROSS JOIN published p
+WHERE NOT EXISTS (SELECT 1 FROM codebook c WHERE c.table_name = t.table_name AND c."column" = p.column_name)
+""")
+
+CODEBOOK_ORDER_MISMATCHES_SQL = _with(_OVERRIDDEN, f"""
+, published(data_column, position) AS (VALUES {_PUBLISHED_VALUES}),
+first_table AS (SELECT * FROM codebook WHERE table_name = (SELECT min(table_name) FROM codebook))
+SELECT coalesce(p.position, f.position)::INTEGER AS position, p.data_column, f."column" AS codebook_column
+FROM published p FULL JOIN first_table f ON f.position = p.position
+WHERE p.data_column IS DISTINCT FROM f."column"
+""")
+
+_GROWTH_SQL = ", ".join([
+    "c.co2 - p.co2 AS co2_growth_abs",
+    f"{_div('c.co2 - p.co2', 'p.co2', ' * 100')} AS co2_growth_prct",
+    "c.co2_including_luc - p.co2_including_luc AS co2_including_luc_growth_abs",
+    f"{_div('c.co2_including_luc - p.co2_including_luc', 'p.co2_including_luc', ' * 100')}"
+    " AS co2_including_luc_growth_prct",
+])
+_SHARES_SQL = ", ".join(
+    [f"{_div(f'c.{src}', f'w.{src}', ' * 100')} AS share_global_{stem}" for src, stem in config.SHARE_INPUTS.items()]
+    + [f"{_div(f'c.cumulative_{stem}', f'w.cumulative_{stem}', ' * 100')} AS share_global_cumulative_{stem}"
+       for stem in config.SHARE_INPUTS.values()]
+    + [f"{_div('c.temperature_change_from_ghg', 'w.temperature_change_from_ghg', ' * 100')}"
+       " AS share_of_temperature_change_from_ghg"])
+_RATIOS_SQL = ", ".join(
+    [f"{_div(f'c.{src}', 'c.population', f' * {scale:g}')} AS {out}" for out, (src, scale) in config.PER_CAPITA.items()]
+    + [f"{_div(f'c.{src}', 'c.gdp', ' * 1e9')} AS {out}" for out, src in config.PER_GDP.items()]
+    + [f"{_div(f'c.{src}', 'c.primary_energy_consumption')} AS {out}" for out, src in config.PER_UNIT_ENERGY.items()]
+    + ["c.consumption_co2 - c.co2 AS trade_co2",
+       f"{_div('c.consumption_co2 - c.co2', 'c.co2', ' * 100')} AS trade_co2_share"])
+
+_DERIVED = (
+    list(config.PER_CAPITA) + list(config.PER_GDP) + list(config.PER_UNIT_ENERGY)
+    + ["trade_co2", "trade_co2_share", "co2_including_luc", "co2_growth_abs", "co2_growth_prct",
+       "co2_including_luc_growth_abs", "co2_including_luc_growth_prct"]
+    + [f"cumulative_{s}" for s in config.SHARE_INPUTS.values()]
+    + [f"share_global_{s}" for s in config.SHARE_INPUTS.values()]
+    + [f"share_global_cumulative_{s}" for s in config.SHARE_INPUTS.values()]
+    + ["share_of_temperature_change_from_ghg"])
+FULL_PANEL_COLUMNS = config.PINNED_COLUMNS + sorted(
+    set(M + ["primary_energy_consumption"] + _DERIVED) - set(config.PINNED_COLUMNS))
+
+BUILD_EMISSIONS_PANEL_SQL = _with(DENOMINATED + _CUMULATIVE, f"""
+, full_panel AS (
+    SELECT c.*, {_GROWTH_SQL}, {_SHARES_SQL}, {_RATIOS_SQL}
+    FROM cum c
+    LEFT JOIN base p ON p.country = c.country AND p.year = c.year - 1
+    LEFT JOIN (SELECT * FROM cum WHERE country = 'World') w ON w.year = c.year
+)
+SELECT {", ".join(FULL_PANEL_COLUMNS)} FROM full_panel
+WHERE NOT ({" AND ".join(f"{c} IS NULL" for c in FULL_PANEL_COLUMNS[3:])})
+""")
+
+STATEMENTS.update({
+    "apply_metadata_overrides": APPLY_METADATA_OVERRIDES_SQL,
+    "undocumented_columns": UNDOCUMENTED_COLUMNS_SQL,
+    "codebook_order_mismatches": CODEBOOK_ORDER_MISMATCHES_SQL,
+    "build_emissions_panel": BUILD_EMISSIONS_PANEL_SQL,
+})

@@ -26,6 +26,12 @@ def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
 def _canon(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return {k: _canon(x) for k, x in v.asDict().items()}
+    if isinstance(v, dict):
+        return {k: _canon(x) for k, x in v.items()}
+    if isinstance(v, (list, tuple)):
+        return [_canon(x) for x in v]
     if isinstance(v, float):
         return None if math.isnan(v) else v
     if isinstance(v, dt.datetime):
@@ -58,6 +64,10 @@ def _decimals(text: str) -> int | None:
 def _close(a, b, rel: float, text_tol: float | None = None) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, dict) and isinstance(b, dict):
+        return a.keys() == b.keys() and all(_close(a[k], b[k], rel, text_tol) for k in a)
+    if isinstance(a, list) and isinstance(b, list):
+        return len(a) == len(b) and all(_close(x, y, rel, text_tol) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
     if text_tol is not None and isinstance(a, str) and isinstance(b, str) and a != b:
