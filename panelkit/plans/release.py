@@ -14,8 +14,6 @@ from panelkit.sources.store import current_release, write_release_commit
 
 PANEL_TABLE = "published_panel"
 
-ARTIFACTS = ["data_csv", "data_json", "data_parquet", "codebook_csv"]
-
 
 class CodebookMismatch(RuntimeError):
     """The codebook's column order differs from the data's; nothing was written."""
@@ -31,6 +29,20 @@ def column_positions(spark: SparkSession, columns: list[str]) -> DataFrame:
                                  "position int, data_column string")
 
 
+def with_column_metadata(df: DataFrame, codebook: DataFrame) -> DataFrame:
+    """Attach each column's codebook description, unit and source to its schema field.
+
+    The codebook has one row per column of ``df``, so only that many rows
+    reach the driver; Parquet keeps the metadata with the data.
+    """
+    docs = {r["column"]: {"description": r["description"], "unit": r["unit"], "source": r["source"]}
+            for r in codebook.select("column", "description", "unit", "source").collect()}
+    for name in df.columns:
+        if name in docs:
+            df = df.withMetadata(name, docs[name])
+    return df
+
+
 def publish(panel: DataFrame, codebook: DataFrame, root: str) -> DataFrame:
     """Write ``panel`` and its ``codebook`` as one release under ``root``.
 
@@ -49,7 +61,7 @@ def publish(panel: DataFrame, codebook: DataFrame, root: str) -> DataFrame:
 
     release = run_id()
     base = f"{root.rstrip('/')}/{release}"
-    panel.select(*columns).write.parquet(f"{base}/data_parquet")
+    with_column_metadata(panel.select(*columns), codebook).write.parquet(f"{base}/data_parquet")
     stored = spark.read.parquet(f"{base}/data_parquet")
     files.write_panel_csv(stored, f"{base}/data_csv")
     files.write_entity_json(stored, f"{base}/data_json")

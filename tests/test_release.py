@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelkit.plans import queries as q
 from panelkit.plans import release as rel
 from panelkit.plans.build import PanelBuild
+from panelkit.sources.catalog import scan_with_metadata
 from panelkit.sources.store import current_release
 from panelkit.sources.tables import read_table
 
@@ -21,6 +22,8 @@ def test_publish_then_validate(spark, sf0001, scratch):
     assert report["data_csv"] == report["data_parquet"] == panel.count()
     assert report["data_json"] == panel.select("country").distinct().count()
     assert report["codebook_csv"] == len(panel.columns)
+    _, meta = scan_with_metadata(spark, f"{current_release(spark, scratch)}/data_parquet")
+    assert meta["year"]["description"] == "Year - Year of observation." and meta["year"]["unit"] == ""
     checks = {r.check: r.violations for r in q.validate_release(spark, sf0001, scratch).collect()}
     assert checks == {"columns_in_codebook": 0, "no_whitespace": 0, "lowercase": 0,
                       "no_empty_rows": 0, "no_deprecated_names": 0}
