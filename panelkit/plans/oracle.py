@@ -291,7 +291,7 @@ TOP_EMITTERS_BY_YEAR_SQL = _with(PANEL, """
     WHERE co2 IS NOT NULL
       AND country IN (SELECT name FROM locations WHERE kind IN ('country', 'territory'))
 )
-SELECT year, rank, country, co2, 100 * co2 / NULLIF(sum(co2) OVER (PARTITION BY year), 0) AS share_of_top
+SELECT year, rank::INTEGER AS rank, country, co2, 100 * co2 / NULLIF(sum(co2) OVER (PARTITION BY year), 0) AS share_of_top
 FROM ranked WHERE rank <= 10
 """)
 
@@ -318,7 +318,7 @@ HAVING count(*) FILTER (WHERE iso_code IS NULL) > 0 AND count(*) FILTER (WHERE i
 """)
 
 DISTINCT_ENTITIES_SQL = _with(PANEL, """
-SELECT country, row_number() OVER (ORDER BY country) AS position
+SELECT country, (row_number() OVER (ORDER BY country))::INTEGER AS position
 FROM (SELECT DISTINCT country FROM merged)
 """)
 
@@ -534,7 +534,7 @@ overridden AS (
     FROM ind
 ),
 labels AS (
-    SELECT table_name, column_name, o.pos AS position,
+    SELECT table_name, column_name, o.pos::INTEGER AS position,
            CASE WHEN nullif(o.origin.url_main, '') IS NULL THEN o.base
                 ELSE o.base || ' [' || o.origin.url_main || ']' END AS label
     FROM (
@@ -574,10 +574,10 @@ complete AS (
 ),
 codebook AS (
     SELECT o.table_name,
-           row_number() OVER (PARTITION BY o.table_name ORDER BY
+           (row_number() OVER (PARTITION BY o.table_name ORDER BY
              CASE o.column_name WHEN 'country' THEN 1 WHEN 'year' THEN 2 WHEN 'iso_code' THEN 3
                                 WHEN 'population' THEN 4 WHEN 'gdp' THEN 5 END NULLS LAST,
-             o.column_name) AS position,
+             o.column_name))::INTEGER AS position,
            o.column_name AS column, d.description, coalesce(o.unit, '') AS unit, s.source
     FROM overridden o
     JOIN descr d USING (table_name, column_name)
@@ -601,7 +601,7 @@ SELECT table_name, column_name, 'legacy_description', 1 FROM overridden WHERE de
 UNION ALL
 SELECT table_name, column_name, 'missing_title', 1 FROM overridden WHERE title IS NULL OR title = ''
 UNION ALL
-SELECT table_name, column_name, 'incomplete_origin', count(*) FROM labels WHERE label IS NULL GROUP BY ALL
+SELECT table_name, column_name, 'incomplete_origin', count(*)::INTEGER FROM labels WHERE label IS NULL GROUP BY ALL
 UNION ALL
 SELECT table_name, column_name, 'nothing_to_clear', 1 FROM ind
 WHERE column_name = 'population' AND description IS NULL
@@ -615,7 +615,7 @@ def _fixed(c: str) -> str:
     return f"coalesce(printf('%.3f', {c}), '')"
 
 
-EXPORT_PANEL_CSV_SQL = _with(DENOMINATED, "SELECT row_number() OVER (ORDER BY country, year) AS row_number, "
+EXPORT_PANEL_CSV_SQL = _with(DENOMINATED, "SELECT (row_number() OVER (ORDER BY country, year))::INTEGER AS row_number, "
                              + ", ".join(
                                  "coalesce(country, '') AS country" if c == "country" else
                                  f"coalesce({c}::VARCHAR, '') AS {c}" if c in ("year", "population", "iso_code") else

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,9 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     Uses the folder the SparkContext already has, else ``spark.checkpoint.dir``.
     A local session with neither gets a fresh private folder; a cluster session
     with neither is a configuration error, because executors cannot share a
-    machine-local folder.
+    machine-local folder.  A session without a SparkContext (Spark Connect)
+    must name the folder in ``spark.checkpoint.dir``.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except PySparkNotImplementedError:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
