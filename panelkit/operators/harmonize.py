@@ -1,10 +1,15 @@
 """Map raw location spellings to canonical names.
 
 Matching happens once per distinct ``(provider, raw name)`` rather than once per
-delivery: the distinct pairs are a small fraction of the deliveries, so the
-joins against ``locations`` and ``name_aliases`` stay small, and the one join
-back to the deliveries is on an exact key that AQE can split when a hot name
-("World") dominates.
+delivery: the spellings are pre-aggregated (with their row counts and year
+span) before anything is shuffled, so the joins against ``locations`` and
+``name_aliases`` stay small.
+
+Joining the resolution back to the deliveries is where skew bites: one
+spelling ("World") can carry a large share of all rows.  Spellings holding
+more than ``1 / max_hot`` of the rows are *hot*; there are fewer than
+``max_hot`` of them by construction, so they are joined by broadcast on the map
+side, and only the remaining cold spellings go through a shuffled join.
 """
 
 from __future__ import annotations
@@ -15,12 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.functions.names import name_key, normalise_name
+from panelkit.session import materialize
+
+SPELLING = ["provider", "location"]
+RESOLVED = ["name", "country", "via"]
+MAX_HOT_SPELLINGS = 1024
+
+
+def spelling_stats(deliveries: DataFrame) -> DataFrame:
+    """Per ``(provider, location)``: delivered rows and the first and last year.
+
+    A partially aggregated ``groupBy``, so a hot spelling collapses on each map
+    task before the shuffle.
+    """
+    return deliveries.groupBy(*SPELLING).agg(
+        F.count("*").alias("rows"), F.min("year").alias("first_year"), F.max("year").alias("last_year"))
 
 
 def distinct_spellings(*deliveries: DataFrame) -> DataFrame:
-    """Distinct ``(provider, location)`` pairs over any number of delivery tables."""
-    pairs = [d.select("provider", "location").distinct() for d in deliveries]
-    return reduce(lambda a, b: a.unionByName(b), pairs).distinct()
+    """``(provider, location, rows)`` over any number of delivery tables."""
+    parts = [spelling_stats(d).select(*SPELLING, "rows") for d in deliveries]
+    combined = reduce(lambda a, b: a.unionByName(b), parts)
+    return combined.groupBy(*SPELLING).agg(F.sum("rows").alias("rows"))
 
 
 def alias_keys(aliases: DataFrame) -> DataFrame:
@@ -39,11 +60,11 @@ def alias_keys(aliases: DataFrame) -> DataFrame:
 def name_map(spellings: DataFrame, locations: DataFrame, aliases: DataFrame) -> DataFrame:
     """Resolve each ``(provider, location)`` spelling.
 
-    Returns ``provider, location, name, country, via`` where ``name`` is the
-    normalised spelling, ``via`` is ``name`` for a canonical-name match,
-    ``alias`` for an alias match (this provider's alias first, then a
-    provider-independent one) and ``none`` otherwise, and ``country`` is the
-    canonical name (the normalised spelling when unmatched).
+    Adds ``name`` (the normalised spelling), ``country`` (the canonical name,
+    or the normalised spelling when unmatched) and ``via``: ``name`` for a
+    canonical-name match, ``alias`` for an alias match (this provider's alias
+    first, then a provider-independent one), ``none`` otherwise.  Other
+    columns of ``spellings`` are kept.
     """
     keyed = spellings.withColumn("name", normalise_name(F.col("location"))).withColumn(
         "key", name_key(F.col("name")))
@@ -63,15 +84,33 @@ def name_map(spellings: DataFrame, locations: DataFrame, aliases: DataFrame) ->
         .when(F.col("own_alias").isNotNull() | F.col("shared_alias").isNotNull(), F.lit("alias"))
         .otherwise(F.lit("none"))
     )
+    extra = [c for c in spellings.columns if c not in SPELLING]
     return resolved.select(
-        "provider",
-        "location",
+        *SPELLING,
         "name",
         F.coalesce("canon", "own_alias", "shared_alias", "name").alias("country"),
         via.alias("via"),
+        *extra,
     )
 
 
-def harmonize(deliveries: DataFrame, names: DataFrame) -> DataFrame:
-    """Attach ``name``, ``country`` and ``via`` to each delivery row by its exact spelling."""
-    return deliveries.join(names, ["provider", "location"], "left")
+def harmonize(deliveries: DataFrame, names: DataFrame, max_hot: int = MAX_HOT_SPELLINGS) -> DataFrame:
+    """Attach ``name``, ``country`` and ``via`` to each delivery row by its exact spelling.
+
+    ``names`` must cover every spelling of ``deliveries`` and carry ``rows``.
+    Hot spellings (over ``1 / max_hot`` of all rows, so fewer than ``max_hot``
+    of them) are broadcast; the cold remainder is joined with a shuffle that no
+    single spelling can dominate.
+    """
+    names = materialize(names.select(*SPELLING, *RESOLVED, "rows"), "spellings")
+    total = names.agg(F.sum("rows").alias("n")).first()["n"] or 0
+    cut = total / max_hot
+    hot = names.where(F.col("rows") > F.lit(cut)).select(
+        *SPELLING, *[F.col(c).alias(f"_hot_{c}") for c in RESOLVED])
+    cold = names.where(F.col("rows") <= F.lit(cut)).select(*SPELLING, *RESOLVED)
+    tagged = deliveries.join(F.broadcast(hot), SPELLING, "left")
+    columns = deliveries.columns
+    hot_rows = tagged.where(F.col("_hot_via").isNotNull()).select(
+        *columns, *[F.col(f"_hot_{c}").alias(c) for c in RESOLVED])
+    cold_rows = tagged.where(F.col("_hot_via").isNull()).select(*columns).join(cold, SPELLING, "left")
+    return hot_rows.unionByName(cold_rows)

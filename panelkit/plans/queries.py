@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.operators import checks, energy, groups, indicators, metadata, observations, reports
+from panelkit.operators.harmonize import name_map, spelling_stats
 from panelkit.operators.shape import distinct_entities as _distinct_entities
 from panelkit.operators.shape import first_attribute, latest_year as _latest_year, ordered_columns
 from panelkit.plans import release as rel
@@ -47,17 +48,20 @@ def harmonize_location_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unmapped_location_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spellings that match no canonical name or alias, with rows and years affected."""
-    b = PanelBuild(spark, tables_dir)
-    unmatched = b.spellings.where(F.col("via") == "none").select("provider", "location", "name")
+    """Spellings that match no canonical name or alias, with rows and years affected.
+
+    Rows and years come from the pre-aggregated spellings, so the deliveries
+    are never joined back.
+    """
+    t = PanelBuild(spark, tables_dir).tables
     parts = []
     for table in ("emission_reports", "energy_use"):
-        rows = getattr(b.tables, table).select("provider", "location", "year")
+        stats = name_map(spelling_stats(getattr(t, table)), t.locations, t.name_aliases)
         parts.append(
-            rows.join(unmatched, ["provider", "location"])
+            stats.where(F.col("via") == "none")
             .groupBy(F.lit(table).alias("source_table"), "provider", "name")
-            .agg(F.count("*").alias("rows"), F.min("year").alias("first_year"),
-                 F.max("year").alias("last_year"))
+            .agg(F.sum("rows").alias("rows"), F.min("first_year").alias("first_year"),
+                 F.max("last_year").alias("last_year"))
         )
     return parts[0].unionByName(parts[1])
 

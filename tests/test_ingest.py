@@ -121,3 +121,20 @@ def test_first_iso_code_keeps_null(spark):
     assert (row.first_year, row.iso_code) == (1990, None)
     (gap,) = q.iso_code_gaps(spark, root).collect()
     assert (gap.null_rows, gap.coded_rows, gap.first_coded_year, gap.codes) == (1, 2, 1990, 1)
+
+
+def test_hot_and_cold_spellings_resolve_alike(spark, sf001):
+    from panelkit.operators.harmonize import distinct_spellings, harmonize, name_map
+    from panelkit.sources.tables import read_table
+
+    reports = read_table(spark, sf001, "emission_reports")
+    names = name_map(distinct_spellings(reports), read_table(spark, sf001, "locations"),
+                     read_table(spark, sf001, "name_aliases"))
+
+    def resolved(max_hot):
+        out = harmonize(reports, names, max_hot).select("report_id", "country", "via")
+        return sorted(map(tuple, out.collect()))
+
+    all_cold, all_hot, mixed = resolved(1), resolved(10 ** 9), resolved(1024)
+    assert len(all_cold) == reports.count()
+    assert all_cold == all_hot == mixed
