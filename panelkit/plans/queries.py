@@ -18,10 +18,10 @@ from panelkit.operators.shape import distinct_entities as _distinct_entities
 from panelkit.operators.shape import first_attribute, latest_year as _latest_year, ordered_columns
 from panelkit.plans import release as rel
 from panelkit.plans.build import KEYS, PanelBuild
-from panelkit.session import work_dir
+from panelkit.session import run_id, work_dir
 from panelkit.sources import files
 from panelkit.sources.catalog import latest_version
-from panelkit.sources.store import ObservationStore
+from panelkit.sources.store import ObservationStore, write_release_commit
 from panelkit.sources.tables import read_table
 from panelkit.streaming import lateness as lateness_stream
 from panelkit.streaming import observations as observation_stream
@@ -69,13 +69,16 @@ def unmapped_location_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_emission_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Ingest deliveries: accepted rows to the observation input table, rejects to quarantine.
 
-    Returns the accepted rows read back from the written table.
+    Both tables are written as a new version under ``out``; the accepted rows
+    are returned as read back from the written table.
     """
     b = PanelBuild(spark, tables_dir)
-    root = _out(spark, out, "ingest_emission_reports")
-    b.accepted.write.parquet(f"{root}/accepted")
-    b.rejected.write.parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/accepted")
+
+    def write(path):
+        b.accepted.write.parquet(f"{path}/accepted")
+        b.rejected.write.parquet(f"{path}/quarantine")
+
+    return _export(spark, out, "ingest", write, lambda p, _: spark.read.parquet(f"{p}/accepted"))
 
 
 def quarantined_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,12 +106,11 @@ def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_energy_use(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Primary-energy deliveries once per record, harmonised, written and read back."""
-    root = _out(spark, out, "ingest_energy_use")
-    PanelBuild(spark, tables_dir).energy.write.partitionBy("provider").parquet(f"{root}/energy")
-    stored = spark.read.parquet(f"{root}/energy")
-    return stored.select("record_id", "provider", "country", "matched", "year",
-                         "primary_energy_twh", "release")
+    """Primary-energy deliveries once per record, harmonised, written per provider and read back."""
+    energy = PanelBuild(spark, tables_dir).energy
+    columns = ["record_id", "provider", "country", "matched", "year", "primary_energy_twh", "release"]
+    return _export(spark, out, "energy", lambda p: energy.write.partitionBy("provider").parquet(p),
+                   lambda p, _: spark.read.parquet(p).select(*columns))
 
 
 def ingest_denominators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -401,9 +403,9 @@ def rejected_codebook_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_codebook(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one codebook CSV per table and read the files back."""
-    path = f"{_out(spark, out, 'export_codebook')}/codebook"
-    files.write_codebook(PanelBuild(spark, tables_dir).codebook, path)
-    return files.read_codebook(spark, path)
+    codebook = PanelBuild(spark, tables_dir).codebook
+    return _export(spark, out, "codebook", lambda p: files.write_codebook(codebook, p),
+                   lambda p, _: files.read_codebook(spark, p))
 
 
 def metadata_warnings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -489,18 +491,33 @@ def _export_panel(b: PanelBuild) -> DataFrame:
     return b.denominated.drop("is_aggregate")
 
 
+def _export(spark: SparkSession, out: str | None, purpose: str, write, read) -> DataFrame:
+    """Write one export as a new version under ``out`` and make it current.
+
+    The previous version stays readable until the commit row of the new one
+    is appended; nothing is deleted.
+    """
+    root = _out(spark, out, purpose)
+    version = run_id()
+    path = f"{root}/{version}/{purpose}"
+    token = write(path)
+    result = read(path, token)
+    write_release_commit(spark, root, version, result.agg(F.count("*").alias("rows")))
+    return result
+
+
 def export_panel_csv(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write the panel CSV and read it back as text, one row per data line."""
-    path = f"{_out(spark, out, 'export_panel_csv')}/panel_csv"
-    columns = files.write_panel_csv(_export_panel(PanelBuild(spark, tables_dir)), path)
-    return files.read_panel_csv(spark, path, columns)
+    panel = _export_panel(PanelBuild(spark, tables_dir))
+    return _export(spark, out, "panel_csv", lambda p: files.write_panel_csv(panel, p),
+                   lambda p, columns: files.read_panel_csv(spark, p, columns))
 
 
 def export_entity_json(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write one JSON document per location and read the documents back."""
-    path = f"{_out(spark, out, 'export_entity_json')}/entity_json"
-    files.write_entity_json(_export_panel(PanelBuild(spark, tables_dir)), path)
-    return files.read_entity_json(spark, path)
+    panel = _export_panel(PanelBuild(spark, tables_dir))
+    return _export(spark, out, "entity_json", lambda p: files.write_entity_json(panel, p),
+                   lambda p, _: files.read_entity_json(spark, p))
 
 
 def release_inputs(b: PanelBuild, table_name: str | None = None) -> tuple[DataFrame, DataFrame]:

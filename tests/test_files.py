@@ -53,3 +53,17 @@ def test_entity_json_leaves_out_nulls(spark, scratch):
     assert docs["A"].iso_code is None
     assert docs["A"].data == [{"year": 2000.0, "co2": 0.0, "gdp": 1e10}, {"year": 2001.0, "co2": 2.0}]
     assert docs["B"].iso_code == "BBB" and docs["B"].data == [{"year": 2000.0}]
+
+
+def test_export_rerun_replaces_the_current_version(spark, sf0001, scratch):
+    import os
+
+    from panelkit.plans import queries as q
+    from panelkit.sources.store import current_release
+
+    first = q.export_codebook(spark, sf0001, scratch).count()
+    version_one = current_release(spark, scratch)
+    second = q.export_codebook(spark, sf0001, scratch).count()
+    version_two = current_release(spark, scratch)
+    assert first == second and version_one != version_two
+    assert os.listdir(version_two) == ["codebook"]
