@@ -1,6 +1,6 @@
 """Names and constants shared by the panel build.
 
-Values here define the published data contract: measure names, column names
+Values here define the published data layout: measure names, column names
 and the order of pinned columns.  They are stated once and used everywhere.
 """
 

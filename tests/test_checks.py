@@ -1,4 +1,7 @@
-"""Every check finds its seeded violation and nothing else."""
+"""Every check finds its seeded violation and nothing else.
+
+All names, rows and catalog entries here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Derived indicators on a hand-worked panel.
+"""Derived indicators on a hand-worked, made-up panel.
 
 The panel has a gap in years, a zero base, a zero denominator, a late ISO code
 and an empty row.  World is 10, 20, NULL and 20 for 2000 to 2003.

@@ -14,6 +14,7 @@ SIL = "Sector Inventory Lab"
 
 @pytest.fixture(scope="module")
 def root(spark):
+    # made-up deliveries with dirty names, mixed units, NaN, repeats and revisions
     return write_tables(spark, {
         "locations": [location(1, "World", "aggregate"), location(2, "Tavon", iso="TVN"),
                       location(3, "Pell Harbor"), location(4, "Lépenivu")],
