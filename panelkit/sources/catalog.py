@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CATALOG_KEY = ["name", "namespace", "channel"]
 
@@ -24,7 +25,18 @@ def latest_version(catalog: DataFrame) -> DataFrame:
 
 
 def scan_with_metadata(spark, path: str):
-    """Read a stored panel with the column metadata kept in its Parquet schema."""
+    """Read a stored panel and the column metadata kept in its Parquet schema.
+
+    Returns ``(data, metadata)`` where ``metadata`` maps each column to its
+    field metadata (description, unit, source).  NaN in double columns reads
+    as NULL, since both mean "missing" in a panel; the metadata stays on the
+    columns.
+    """
     df = spark.read.parquet(path)
     meta = {f.name: dict(f.metadata) for f in df.schema.fields}
-    return df, meta
+    cols = [
+        F.nanvl(F.col(f.name), F.lit(None).cast("double")).alias(f.name, metadata=meta[f.name])
+        if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols), meta
