@@ -53,6 +53,15 @@ def start_observation_stream(spark: SparkSession, deliveries: DataFrame, dimensi
     return writer.start()
 
 
+def read_quarantine(spark: SparkSession, quarantine_root: str) -> DataFrame:
+    """Quarantined deliveries written by the stream, once per ``report_id``.
+
+    A micro-batch that is retried after a failure appends its rejected rows
+    again; they are exact copies, so one per ``report_id`` is kept.
+    """
+    return spark.read.parquet(quarantine_root).select(*ingest.QUARANTINE_COLUMNS).dropDuplicates(["report_id"])
+
+
 def run_observation_stream(spark: SparkSession, landing: str, dimensions_root: str, work: str,
                            pattern: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Consume everything available under ``landing`` and return the stored table."""

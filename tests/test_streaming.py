@@ -35,8 +35,8 @@ def test_stream_resumes_after_restart(spark, sf0001, scratch):
     streamed = ObservationStore(spark, f"{work}/observations").read().drop("received_at")
     batch = q.upsert_observations(spark, sf0001)
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
-    quarantined = spark.read.parquet(f"{work}/quarantine").select("report_id").distinct().count()
-    assert quarantined == q.quarantined_reports(spark, sf0001).count()
+    quarantined = observations.read_quarantine(spark, f"{work}/quarantine")
+    assert sorted(map(tuple, quarantined.collect())) == sorted(map(tuple, q.quarantined_reports(spark, sf0001).collect()))
 
     counts_work = f"{scratch}/lateness"
     stream = observations.delivery_stream(spark, landing, "emission_reports*.parquet", 2)
