@@ -164,6 +164,24 @@ def unassigned_emitters(leaves: DataFrame, members: DataFrame) -> DataFrame:
         config.ENTITY, "group_kind", "years", "total_co2")
 
 
+def group_coverage(leaves: DataFrame, membership: DataFrame) -> DataFrame:
+    """How completely each group's members report, per year.
+
+    For every ``(group, kind, year)`` with at least one member row: the
+    members listed, those with a row that year, those with CO2, and the share
+    of listed members with CO2.  A total summed over few reporting members is
+    a weak total; this report says how weak.
+    """
+    m = membership.select("group_name", "group_type", F.col("member_name").alias(config.ENTITY)).distinct()
+    listed = m.groupBy("group_name", "group_type").agg(F.count("*").alias("members"))
+    present = leaves.select(config.ENTITY, config.TIME, "co2").join(m, config.ENTITY).groupBy(
+        "group_name", "group_type", config.TIME).agg(
+        F.count("*").alias("reporting_members"), F.count("co2").alias("members_with_co2"))
+    return present.join(listed, ["group_name", "group_type"]).select(
+        "group_name", "group_type", config.TIME, "members", "reporting_members", "members_with_co2",
+        F.try_divide(F.lit(100.0) * F.col("members_with_co2"), F.col("members")).alias("coverage_pct"))
+
+
 def union_all(dfs: list[DataFrame]) -> DataFrame:
     """Concatenate row sets by column name, keeping duplicates."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

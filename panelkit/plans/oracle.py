@@ -755,7 +755,19 @@ SELECT {", ".join(FULL_PANEL_COLUMNS)} FROM full_panel
 WHERE NOT ({" AND ".join(f"{c} IS NULL" for c in FULL_PANEL_COLUMNS[3:])})
 """)
 
+GROUP_COVERAGE_SQL = _with(PANEL, """
+, listed AS (SELECT group_name, gtype, count(*) AS members FROM members GROUP BY ALL),
+present AS (
+    SELECT m.group_name, m.gtype, l.year, count(*) AS reporting_members, count(l.co2) AS members_with_co2
+    FROM leaves l JOIN members m ON m.member_name = l.country GROUP BY ALL
+)
+SELECT p.group_name, p.gtype AS group_type, p.year, members, reporting_members, members_with_co2,
+       100.0 * members_with_co2 / members AS coverage_pct
+FROM present p JOIN listed USING (group_name, gtype)
+""")
+
 STATEMENTS.update({
+    "group_coverage": GROUP_COVERAGE_SQL,
     "apply_metadata_overrides": APPLY_METADATA_OVERRIDES_SQL,
     "undocumented_columns": UNDOCUMENTED_COLUMNS_SQL,
     "codebook_order_mismatches": CODEBOOK_ORDER_MISMATCHES_SQL,

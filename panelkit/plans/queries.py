@@ -241,6 +241,12 @@ def unassigned_emitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.unassigned_emitters(b.leaves(b.folded), b.tables.group_members)
 
 
+def group_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, kind and year: listed members, reporting members and CO2 coverage."""
+    b = PanelBuild(spark, tables_dir)
+    return groups.group_coverage(b.leaves(b.folded), b.membership)
+
+
 def top_emitters_by_year(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` largest emitting countries and territories per year."""
     b = PanelBuild(spark, tables_dir)

@@ -116,3 +116,12 @@ def test_unassigned_emitters(spark, root):
     assert rows[("Shipping", "continent")] == (1, 3.0)
     assert rows[("Merrow", "income")] == (1, 2.0)
     assert ("Tavon", "continent") not in rows
+
+
+def test_group_coverage(spark, root):
+    rows = {(r.group_name, r.group_type, r.year): (r.members, r.reporting_members, r.members_with_co2)
+            for r in q.group_coverage(spark, root).collect()}
+    # the folded special emitter is listed but never reports on its own
+    assert rows[("Caldris", "continent", 1991)] == (3, 2, 2)
+    assert rows[("Aravel", "continent", 1991)] == (2, 2, 1)
+    assert rows[("High income", "income", 1992)] == (2, 1, 1)
