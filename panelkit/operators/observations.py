@@ -87,10 +87,12 @@ def panel_changes(accepted: DataFrame, before: F.Column, after: F.Column) -> Dat
     """Panel values that differ between two moments of delivery.
 
     Both observation states are computed in one aggregation over the
-    deliveries (a conditional max per moment), so the comparison needs no join.
+    deliveries (a conditional max per moment), so the comparison needs no join;
+    deliveries received after both moments are filtered out at the scan.
     """
     ranked = F.struct("release", "received_at", "report_id", "value")
-    cells = accepted.groupBy(*CELL).agg(
+    seen = accepted.where(F.col("received_at") <= F.greatest(before, after))
+    cells = seen.groupBy(*CELL).agg(
         F.max(F.when(F.col("received_at") <= before, ranked)).alias("b"),
         F.max(F.when(F.col("received_at") <= after, ranked)).alias("a"),
     )
