@@ -30,7 +30,13 @@ STORED_COLUMNS = [*CELL, "value", "unit", "release", "report_id", "received_at"]
 
 
 class ObservationStore:
-    """Authoritative observations kept under ``root`` as append-only batches."""
+    """Authoritative observations kept under ``root`` as append-only batches.
+
+    ``compact`` bounds the read cost: it writes the current table as one
+    snapshot batch and records which batches the snapshot covers, so readers
+    skip those batches by partition pruning.  Nothing is deleted; covered
+    batch folders can be expired by the storage's lifecycle rules.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -42,10 +48,37 @@ class ObservationStore:
         winners = latest_observations(accepted, keep_received_at=True).select(*STORED_COLUMNS)
         winners.withColumn("batch", F.lit(bid)).write.mode("append").partitionBy("batch").parquet(self.root)
 
+    def _snapshot(self) -> tuple[str, list[str]] | None:
+        try:
+            log = self.spark.read.parquet(f"{self.root}/_snapshots")
+        except AnalysisException:
+            return None
+        row = log.orderBy(F.col("snapshot").desc()).select("snapshot", "covered").first()
+        return (row["snapshot"], list(row["covered"])) if row else None
+
+    def _live(self) -> DataFrame:
+        """Stored rows that the newest snapshot does not already cover."""
+        stored = self.spark.read.parquet(self.root)
+        snap = self._snapshot()
+        if snap is not None:
+            stored = stored.where(~F.col("batch").isin(snap[1]))
+        return stored
+
     def read(self) -> DataFrame:
         """The stored table: one row per cell, the winner over every batch."""
-        stored = self.spark.read.parquet(self.root).select(*STORED_COLUMNS)
-        return latest_observations(stored, keep_received_at=True)
+        return latest_observations(self._live().select(*STORED_COLUMNS), keep_received_at=True)
+
+    def compact(self) -> str:
+        """Write the current table as one snapshot batch and record what it covers."""
+        live = self._live()
+        covered = sorted(r["batch"] for r in live.select(F.col("batch").cast("string").alias("batch"))
+                         .distinct().collect())
+        sid = f"snapshot-{run_id()}"
+        snapshot = latest_observations(live.select(*STORED_COLUMNS), keep_received_at=True)
+        snapshot.withColumn("batch", F.lit(sid)).write.mode("append").partitionBy("batch").parquet(self.root)
+        self.spark.createDataFrame([(sid, covered)], "snapshot string, covered array<string>") \
+            .coalesce(1).write.mode("append").parquet(f"{self.root}/_snapshots")
+        return sid
 
 
 def write_release_commit(spark: SparkSession, root: str, release: str, artifacts: DataFrame) -> None:

@@ -139,3 +139,19 @@ def test_hot_and_cold_spellings_resolve_alike(spark, sf001):
     all_cold, all_hot, mixed = resolved(1), resolved(10 ** 9), resolved(1024)
     assert len(all_cold) == reports.count()
     assert all_cold == all_hot == mixed
+
+
+def test_store_compaction_keeps_the_table(spark, root, scratch):
+    from panelkit.plans.build import PanelBuild
+
+    accepted = PanelBuild(spark, root).accepted
+    store = ObservationStore(spark, f"{scratch}/store")
+    store.merge(accepted.where("release < '2023-06-01'"), 1)
+    store.merge(accepted.where("release >= '2023-06-01'"), 2)
+    before = sorted(map(tuple, store.read().collect()))
+    store.compact()
+    store.merge(accepted.where("release >= '2023-06-01'"), 3)
+    after = sorted(map(tuple, store.read().collect()))
+    assert before == after
+    live_batches = {r.batch for r in store._live().select("batch").distinct().collect()}
+    assert "1" not in live_batches and "2" not in live_batches and "3" in live_batches
