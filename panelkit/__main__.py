@@ -37,11 +37,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("tables_dir", help="folder with one Parquet table per raw input")
     parser.add_argument("--out", help="write the result here as Parquet")
+    parser.add_argument("--param", action="append", default=[], metavar="NAME=VALUE",
+                        help="keyword argument of the job, e.g. out=s3a://bucket/releases or "
+                             "moment='2023-07-01 00:00:00'; repeatable")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
 
+    job = available[args.job]
+    accepted = inspect.signature(job).parameters
+    kwargs = {}
+    for item in args.param:
+        name, _, value = item.partition("=")
+        if name not in accepted or name in ("spark", "tables_dir"):
+            parser.error(f"{args.job} takes no parameter {name!r}")
+        default = accepted[name].default
+        kwargs[name] = type(default)(value) if isinstance(default, (int, float)) else value
     spark = SparkSession.builder.appName(f"panelkit-{args.job}").getOrCreate()
-    result = available[args.job](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **kwargs)
     if args.out:
         result.write.parquet(args.out)
     else:
