@@ -766,7 +766,31 @@ SELECT p.group_name, p.gtype AS group_type, p.year, members, reporting_members,
 FROM present p JOIN listed USING (group_name, gtype)
 """)
 
+REJECTED_CODEBOOK_TABLES_SQL = _with(_UNIQUE_INDICATORS, """
+, required(c) AS (VALUES ('country'), ('year'), ('iso_code'), ('population'), ('gdp')),
+documented AS (SELECT DISTINCT table_name FROM ind)
+SELECT d.table_name, list_sort(list(r.c)) AS missing_columns
+FROM documented d CROSS JOIN required r
+WHERE NOT EXISTS (SELECT 1 FROM ind i WHERE i.table_name = d.table_name AND i.column_name = r.c)
+GROUP BY d.table_name
+""")
+
+_RECORD_ENTRIES = ", ".join(
+    f"{{'key': '{c}', 'value': {c}::DOUBLE}}" for c in _PANEL_COLUMNS if c not in ("country", "iso_code"))
+
+EXPORT_ENTITY_JSON_SQL = _with(DENOMINATED, f"""
+, records AS (
+    SELECT country, year, iso_code,
+           map_from_entries(list_filter([{_RECORD_ENTRIES}], lambda e: e.value IS NOT NULL)) AS record
+    FROM denominated
+)
+SELECT country, arg_min_null(iso_code, year) AS iso_code, list(record ORDER BY year) AS data
+FROM records GROUP BY country
+""")
+
 STATEMENTS.update({
+    "rejected_codebook_tables": REJECTED_CODEBOOK_TABLES_SQL,
+    "export_entity_json": EXPORT_ENTITY_JSON_SQL,
     "group_coverage": GROUP_COVERAGE_SQL,
     "apply_metadata_overrides": APPLY_METADATA_OVERRIDES_SQL,
     "undocumented_columns": UNDOCUMENTED_COLUMNS_SQL,
