@@ -9,6 +9,8 @@ only by case in one schema.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,13 +47,17 @@ def undocumented_columns(columns: DataFrame, codebook: DataFrame) -> DataFrame:
         documented, ["table_name", "column_name"], "left_anti")
 
 
+def _has_value(value_columns: list[str]) -> F.Column:
+    return reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in value_columns])
+
+
 def empty_rows(df: DataFrame, value_columns: list[str]) -> DataFrame:
     """Rows whose value columns are all NULL (a zero is a value)."""
-    return df.where(F.coalesce(*[F.col(c).cast("double") for c in value_columns]).isNull())
+    return df.where(~_has_value(value_columns))
 
 
 def drop_empty_rows(df: DataFrame, value_columns: list[str]) -> DataFrame:
-    return df.where(F.coalesce(*[F.col(c).cast("double") for c in value_columns]).isNotNull())
+    return df.where(_has_value(value_columns))
 
 
 def deprecated_names(names: DataFrame, denylist: DataFrame, column: str = "location") -> DataFrame:

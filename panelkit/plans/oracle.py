@@ -694,7 +694,8 @@ STATEMENTS: dict[str, str] = {
 
 APPLY_METADATA_OVERRIDES_SQL = _with(_OVERRIDDEN, "SELECT * FROM overridden")
 
-PUBLISHED_COLUMNS = _PANEL_COLUMNS
+PUBLISHED_COLUMNS = config.PINNED_COLUMNS + sorted(
+    c for c in M + ["primary_energy_consumption", "is_aggregate"] if c not in config.PINNED_COLUMNS)
 
 _PUBLISHED_VALUES = ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(PUBLISHED_COLUMNS))
 

@@ -434,7 +434,7 @@ def uppercase_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_columns(b: PanelBuild) -> list[str]:
     """Column order of the published panel's data file."""
-    return ordered_columns([c for c in b.denominated.columns if c != "is_aggregate"])
+    return ordered_columns(b.denominated.columns)
 
 
 def undocumented_columns(spark: SparkSession, tables_dir: str,
@@ -527,15 +527,14 @@ def export_entity_json(spark: SparkSession, tables_dir: str, out: str | None = N
 
 
 def release_inputs(b: PanelBuild, table_name: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The finished panel (empty rows removed) and the codebook that gates it.
+    """The finished panel (empty rows removed, every column kept) and the codebook that gates it.
 
     With ``table_name`` the codebook of that documented table is used;
     otherwise the panel's own codebook is assembled from the metadata of its
     columns wherever a documented table has it.
     """
-    panel = b.denominated.drop("is_aggregate")
     values = [*config.MEASURES, "population", "gdp", "primary_energy_consumption"]
-    panel = checks.drop_empty_rows(panel, values)
+    panel = checks.drop_empty_rows(b.denominated, values)
     if table_name is not None:
         codebook = b.codebook.where(F.col("table_name") == F.lit(table_name))
     else:
