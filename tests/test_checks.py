@@ -98,3 +98,11 @@ def test_filters_reach_the_scan(spark, sf001):
     plan = q.observations_as_of(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(received_at), LessThanOrEqual(received_at" in plan
     assert "remark" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_empty_rows_over_mixed_types(spark):
+    rows = [("A", "2000", None, None), ("A", "2001", "true", None), ("A", "2002", None, "0.000")]
+    df = spark.createDataFrame(rows, "country string, year string, is_aggregate string, co2 string")
+    values = ["is_aggregate", "co2"]
+    assert [r.year for r in checks.empty_rows(df, values).collect()] == ["2000"]
+    assert sorted(r.year for r in checks.drop_empty_rows(df, values).collect()) == ["2001", "2002"]
