@@ -38,6 +38,8 @@ from panelkit.session import materialize
 SKETCH = 64
 #: Members of a candidate group compared in one block.
 BLOCK = 512
+#: Bits of the filter for the texts to compare, 16 MB in all.
+FILTER_BITS = 1 << 27
 
 
 def _margin(percent: int) -> float:
@@ -177,6 +179,24 @@ def _confirmed_links(members: DataFrame, percent: int) -> DataFrame:
     return links.union(_tiles(rest, large, percent))
 
 
+def _only_marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most rows whose ``doc_id`` is not in ``ids``, found without a shuffle.
+
+    A bitmap of fixed size holds a bit for the hash of each id.  It lets all of ``ids``
+    through and, while these are fewer than its bits, little else.  So a join that
+    follows shuffles few texts, and none is lost however many ids there are.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    byte, bit = F.floor(place / 8).cast("int"), (place % 8).cast("int")
+    page, within = F.floor(byte / 4096).cast("int"), (byte % 4096).cast("int")
+    marks = (ids.select(page.alias("page"), F.bitmap_bit_position(place + 1).alias("bit"))
+             .groupBy("page").agg(F.bitmap_construct_agg("bit").alias("marks")))
+    held = F.conv(F.hex(F.substring("marks", within + 1, F.lit(1))), 16, 10).cast("int")
+    return (docs.withColumn("page", page).join(F.broadcast(marks), "page")
+            .where(held.bitwiseAND(F.pow(F.lit(2), bit).cast("int")) != 0)
+            .select("doc_id", "text"))
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The duplicate group of every document.
 
@@ -206,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     groups = groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     owners = groups.select(F.col("id").alias("doc_id"))
-    sets = (docs.join(owners, "doc_id", "left_semi").mapInArrow(_signatures(words), schema)
+    sets = (_only_marked(docs, owners).join(owners, "doc_id", "left_semi").mapInArrow(_signatures(words), schema)
             .groupBy("doc_id", *key).agg(F.first("hashes").alias("hashes")))
     members = materialize(sets.withColumnRenamed("doc_id", "id").join(groups, "id"), "near-duplicates")
 
