@@ -125,6 +125,15 @@ PER_UNIT_ENERGY = {
 # Growth inputs: input column -> output prefix.
 GROWTH_INPUTS = {"co2": "co2", "co2_including_luc": "co2_including_luc"}
 
+# Every column of the published panel: keys, deliveries and what is computed from them.
+PUBLISHED_COLUMNS = [
+    *PINNED_COLUMNS, *MEASURES, "primary_energy_consumption", "co2_including_luc", "trade_co2", "trade_co2_share",
+    "share_of_temperature_change_from_ghg", *PER_CAPITA, *PER_GDP, *PER_UNIT_ENERGY,
+    *[f"{stem}_growth_{form}" for stem in GROWTH_INPUTS.values() for form in ("abs", "prct")],
+    *[f"{family}_{stem}" for family in ("cumulative", "share_global", "share_global_cumulative")
+      for stem in SHARE_INPUTS.values()],
+]
+
 # Metadata overrides for the key columns.
 DEFAULT_PUBLISHER = "Panel Publisher"
 KEY_COLUMN_TEXT = {

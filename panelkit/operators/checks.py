@@ -63,9 +63,9 @@ def drop_empty_rows(df: DataFrame, value_columns: list[str]) -> DataFrame:
 def deprecated_names(names: DataFrame, denylist: DataFrame, column: str = "location") -> DataFrame:
     """Rows whose trimmed, lower-cased name is on the deny list (whole-name match).
 
-    The deny list is a short fixed list and is broadcast.
+    Spark broadcasts the deny list while it is short.
     """
-    deny = F.broadcast(denylist.select(F.col("name").alias("_deny")))
+    deny = denylist.select(F.col("name").alias("_deny"))
     return names.join(deny, deprecated_key(F.col(column)) == F.col("_deny"), "left_semi")
 
 

@@ -33,12 +33,12 @@ def fold_special_entities(panel: DataFrame, folds: DataFrame,
     relabelled as its host, and rows are then summed per key: a NULL counts as
     zero unless every summand is NULL, and a host without a row in a year where
     its special emitter has one gets a row holding the special emitter's
-    values.  The panel is read once; ``folds`` is a short fixed list and is
-    broadcast.  Only ``measures`` are carried.
+    values.  The panel is read once; ``folds`` is a short fixed list.
+    Only ``measures`` are carried.
     """
     measures = measures or config.MEASURES
-    pairs = F.broadcast(folds.select(
-        F.col("special_entity").alias(config.ENTITY), F.col("host_entity")))
+    pairs = folds.select(
+        F.col("special_entity").alias(config.ENTITY), F.col("host_entity"))
     tagged = panel.join(pairs, config.ENTITY, "left")
     keys = F.when(
         F.col("host_entity").isNull(), F.array(F.col(config.ENTITY))
@@ -53,7 +53,7 @@ def leaf_names(locations: DataFrame, folds: DataFrame) -> DataFrame:
     return (
         locations.where(F.col("kind").isin(config.LEAF_KINDS))
         .select(F.col("name").alias(config.ENTITY))
-        .join(F.broadcast(specials), config.ENTITY, "left_anti")
+        .join(specials, config.ENTITY, "left_anti")
     )
 
 
@@ -75,8 +75,8 @@ def memberships(members: DataFrame, exclusions: DataFrame) -> DataFrame:
     defs = exclusions.select("group_name", "base_group").distinct()
     dropped = exclusions.select("group_name", F.col("excluded_member").alias("member_name"))
     excl = (
-        F.broadcast(defs).join(base, "base_group")
-        .join(F.broadcast(dropped), ["group_name", "member_name"], "left_anti")
+        defs.join(base, "base_group")
+        .join(dropped, ["group_name", "member_name"], "left_anti")
         .select("group_name", F.lit(EXCLUSION).alias("group_type"), "member_name")
     )
     return direct.unionByName(excl).distinct()

@@ -166,3 +166,34 @@ def panel_indicators(indicators: DataFrame, columns: list[str], table_name: str)
         empty_origins.alias("origins"))
     return documented.drop("table_name").unionByName(stub).select(
         F.lit(table_name).alias("table_name"), *[c for c in indicators.columns if c != "table_name"])
+
+
+def published_metadata(panel: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Metadata of every documented column, the panel's own before that of other tables.
+
+    ``panel`` also tells from which delivered columns each one is computed
+    (``inputs``).  A column that only other tables document takes the first of
+    them, in code-point order.
+    """
+    own = panel.select(F.lit("").alias("table_name"), *panel.columns)
+    others = indicators.withColumn("inputs", F.array().cast("array<string>")).select(own.columns)
+    first = Window.partitionBy("column_name").orderBy("table_name")
+    return own.union(others).withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
+
+
+def panel_codebook(documented: DataFrame, overridden: DataFrame) -> DataFrame:
+    """One row per published column; computed columns name the sources of all their inputs.
+
+    ``documented`` comes from ``published_metadata``, and ``overridden`` is the same
+    with the overrides of ``apply_overrides``.
+    """
+    origins = overridden.select(F.col("column_name").alias("_input"), F.col("origins").alias("_origins"))
+    used = (documented.select("column_name", F.posexplode("inputs").alias("_place", "_input")).join(origins, "_input")
+            .groupBy("column_name").agg(F.flatten(F.transform(
+                F.sort_array(F.collect_list(F.struct("_place", "_origins"))), lambda x: x["_origins"])).alias("_used")))
+    order = Window.orderBy(F.asc_nulls_last(pinned_rank(F.col("column_name"), config.PINNED_COLUMNS)), "column_name")
+    sources = F.concat("origins", F.coalesce("_used", F.array().cast(T.ArrayType(ORIGIN))))
+    return (overridden.where(F.col("column_name").isin(config.PUBLISHED_COLUMNS)).join(used, "column_name", "left")
+            .select(F.row_number().over(order).cast("int").alias("position"), F.col("column_name").alias("column"),
+                    describe_indicator(F.col("title_public"), F.col("title"), F.col("description_short")).alias("description"),
+                    default_unit(F.col("unit")).alias("unit"), distinct_sources(sources).alias("source")))

@@ -432,9 +432,18 @@ def uppercase_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.non_lowercase_names(names)
 
 
-def published_columns(b: PanelBuild) -> list[str]:
+def published_columns() -> list[str]:
     """Column order of the published panel's data file."""
-    return ordered_columns(b.denominated.columns)
+    return ordered_columns([*config.PINNED_COLUMNS, *config.MEASURES, "is_aggregate", "primary_energy_consumption"])
+
+
+def panel_codebook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The codebook of the published panel: what each column means, its unit and all its sources."""
+    b = PanelBuild(spark, tables_dir)
+    year = b.latest_year_value()
+    documented = metadata.published_metadata(b.tables.panel_indicators, b.unique_indicators)
+    overridden = metadata.apply_overrides(documented, F.lit(None if year is None else str(year)), config.DEFAULT_PUBLISHER)
+    return metadata.panel_codebook(documented, overridden)
 
 
 def undocumented_columns(spark: SparkSession, tables_dir: str,
@@ -445,7 +454,7 @@ def undocumented_columns(spark: SparkSession, tables_dir: str,
     the columns of the published panel).
     """
     b = PanelBuild(spark, tables_dir)
-    names = columns or published_columns(b)
+    names = columns or published_columns()
     tables = b.codebook.select("table_name").distinct()
     data = tables.select("table_name", F.explode(F.array(*[F.lit(c) for c in names])).alias("column_name"))
     return checks.undocumented_columns(data, b.codebook)
@@ -459,7 +468,7 @@ def codebook_order_mismatches(spark: SparkSession, tables_dir: str, table_name:
     with the columns of the published panel.
     """
     b = PanelBuild(spark, tables_dir)
-    names = columns or published_columns(b)
+    names = columns or published_columns()
     cb = b.codebook
     if table_name is None:
         first = cb.agg(F.min("table_name").alias("t")).first()

@@ -96,7 +96,7 @@ def validate(spark: SparkSession, release: str, deprecated: DataFrame,
     names = spark.createDataFrame([(h,) for h in header], "column_name string")
 
     documented = codebook.select(F.col("column").alias("column_name")).distinct()
-    values = [c for c in header if c not in ("country", "year", "iso_code")]
+    values = [c for c in header if c not in ("country", "year", "iso_code", "is_aggregate")]
     counts = [
         names.join(documented, "column_name", "left_anti").agg(F.count("*").alias("v"))
         .select(F.lit("columns_in_codebook").alias("check"), "v"),
@@ -107,7 +107,7 @@ def validate(spark: SparkSession, release: str, deprecated: DataFrame,
         checks.empty_rows(data, values).agg(F.count("*").alias("v"))
         .select(F.lit("no_empty_rows").alias("check"), "v"),
         data.select(F.lower(F.col("country")).alias("name")).distinct()
-        .join(F.broadcast(deprecated.select("name")), "name", "left_semi")
+        .join(deprecated.select("name"), "name", "left_semi")
         .agg(F.count("*").alias("v")).select(F.lit("no_deprecated_names").alias("check"), "v"),
     ]
     report = counts[0]

@@ -130,10 +130,12 @@ def read_panel_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 def write_entity_json(panel: DataFrame, path: str) -> None:
     """One JSON document per entity: ISO code of its earliest year and yearly records.
 
-    NULL fields are left out of every record; values are written unrounded.
+    Whether the entity is an aggregate is stated once, beside the ISO code, if the
+    panel tells.  NULL fields are left out; values are written unrounded.
     """
-    docs = nest_by_entity(panel, ["iso_code"])
-    docs.select(config.ENTITY, "iso_code", "data").write.option("ignoreNullFields", "true").json(path)
+    attributes = ["iso_code", *[c for c in panel.columns if c == "is_aggregate"]]
+    docs = nest_by_entity(panel, attributes)
+    docs.select(config.ENTITY, *attributes, "data").write.option("ignoreNullFields", "true").json(path)
 
 
 ENTITY_DOCUMENT = T.StructType([

@@ -32,6 +32,9 @@ STORED_COLUMNS = [*CELL, "value", "unit", "release", "report_id", "received_at"]
 class ObservationStore:
     """Authoritative observations kept under ``root`` as append-only batches.
 
+    Every merge writes a batch folder of its own, also when a batch is retried
+    or its id is used again, so no delivery can hide behind an older one.
+
     ``compact`` bounds the read cost: it writes the current table as one
     snapshot batch and records which batches the snapshot covers, so readers
     skip those batches by partition pruning.  Nothing is deleted; covered
@@ -44,37 +47,34 @@ class ObservationStore:
 
     def merge(self, accepted: DataFrame, batch_id: str | int | None = None) -> None:
         """Merge a batch of accepted deliveries into the store."""
-        bid = str(batch_id) if batch_id is not None else run_id()
+        bid = run_id() if batch_id is None else f"{batch_id}-{run_id()}"
         winners = latest_observations(accepted, keep_received_at=True).select(*STORED_COLUMNS)
         winners.withColumn("batch", F.lit(bid)).write.mode("append").partitionBy("batch").parquet(self.root)
 
-    def _snapshot(self) -> tuple[str, list[str]] | None:
+    def live_batches(self) -> list[str]:
+        """Batches that no snapshot covers: the newest snapshot and the merges since."""
+        batches = self.spark.read.parquet(self.root).select(F.col("batch").cast("string").alias("batch")).distinct()
         try:
             log = self.spark.read.parquet(f"{self.root}/_snapshots")
         except AnalysisException:
-            return None
-        row = log.orderBy(F.col("snapshot").desc()).select("snapshot", "covered").first()
-        return (row["snapshot"], list(row["covered"])) if row else None
-
-    def _live(self) -> DataFrame:
-        """Stored rows that the newest snapshot does not already cover."""
-        stored = self.spark.read.parquet(self.root)
-        snap = self._snapshot()
-        if snap is not None:
-            stored = stored.where(~F.col("batch").isin(snap[1]))
-        return stored
+            log = None
+        if log is not None:
+            covered = log.select(F.explode("covered").alias("batch"))
+            batches = batches.join(covered, "batch", "left_anti")
+        return sorted(row["batch"] for row in batches.collect())
+
+    def _rows(self, batches: list[str]) -> DataFrame:
+        return self.spark.read.parquet(self.root).where(F.col("batch").cast("string").isin(batches))
 
     def read(self) -> DataFrame:
         """The stored table: one row per cell, the winner over every batch."""
-        return latest_observations(self._live().select(*STORED_COLUMNS), keep_received_at=True)
+        return latest_observations(self._rows(self.live_batches()).select(*STORED_COLUMNS), keep_received_at=True)
 
     def compact(self) -> str:
         """Write the current table as one snapshot batch and record what it covers."""
-        live = self._live()
-        covered = sorted(r["batch"] for r in live.select(F.col("batch").cast("string").alias("batch"))
-                         .distinct().collect())
+        covered = self.live_batches()
         sid = f"snapshot-{run_id()}"
-        snapshot = latest_observations(live.select(*STORED_COLUMNS), keep_received_at=True)
+        snapshot = latest_observations(self._rows(covered).select(*STORED_COLUMNS), keep_received_at=True)
         snapshot.withColumn("batch", F.lit(sid)).write.mode("append").partitionBy("batch").parquet(self.root)
         self.spark.createDataFrame([(sid, covered)], "snapshot string, covered array<string>") \
             .coalesce(1).write.mode("append").parquet(f"{self.root}/_snapshots")

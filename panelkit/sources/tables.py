@@ -64,6 +64,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("title_public", _S), ("description_short", _S), ("description", _S),
         ("unit", _S), ("origins", T.ArrayType(ORIGIN, True)),
     ),
+    "panel_indicators": _schema(
+        ("column_name", _S), ("title", _S), ("title_public", _S),
+        ("description_short", _S), ("description", _S), ("unit", _S),
+        ("inputs", T.ArrayType(_S, True)), ("origins", T.ArrayType(ORIGIN, True)),
+    ),
     "dataset_catalog": _schema(
         ("path", _S), ("name", _S), ("namespace", _S), ("channel", _S),
         ("version", _S), ("tier", _I),

@@ -24,11 +24,14 @@ from panelkit.sources.tables import SCHEMAS, read_table
 
 def delivery_stream(spark: SparkSession, landing: str, pattern: str = "*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
-    """Emission deliveries arriving as Parquet files in ``landing`` (matching ``pattern``)."""
-    reader = spark.readStream.schema(SCHEMAS["emission_reports"]).option("pathGlobFilter", pattern)
+    """Emission deliveries arriving in ``landing``, as Parquet files or folders of them.
+
+    ``pattern`` names the files or folders that hold deliveries.
+    """
+    reader = spark.readStream.schema(SCHEMAS["emission_reports"])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
-    return reader.parquet(landing)
+    return reader.parquet(f"{landing.rstrip('/')}/{pattern}")
 
 
 def start_observation_stream(spark: SparkSession, deliveries: DataFrame, dimensions_root: str,

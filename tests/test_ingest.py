@@ -153,5 +153,24 @@ def test_store_compaction_keeps_the_table(spark, root, scratch):
     store.merge(accepted.where("release >= '2023-06-01'"), 3)
     after = sorted(map(tuple, store.read().collect()))
     assert before == after
-    live_batches = {r.batch for r in store._live().select("batch").distinct().collect()}
-    assert "1" not in live_batches and "2" not in live_batches and "3" in live_batches
+    assert [name.split("-")[0] for name in store.live_batches()] == ["3", "snapshot"]
+
+
+def test_store_keeps_deliveries_merged_after_a_compaction(spark, root, scratch):
+    from panelkit.plans.build import PanelBuild
+
+    accepted = PanelBuild(spark, root).accepted
+    early, late = accepted.where("release < '2023-06-01'"), accepted.where("release >= '2023-06-01'")
+    assert early.count() and late.count()
+    whole = ObservationStore(spark, f"{scratch}/whole")
+    whole.merge(accepted, 0)
+    want = sorted(map(tuple, whole.read().collect()))
+    store = ObservationStore(spark, f"{scratch}/store")
+    store.merge(early, 0)
+    store.compact()
+    store.merge(late, 0)  # a batch id that the snapshot covers already
+    assert sorted(map(tuple, store.read().collect())) == want
+    store.compact()
+    assert len(store.live_batches()) == 1  # what the first snapshot covered stays covered
+    store.merge(late, 0)  # a batch retried after a compaction
+    assert sorted(map(tuple, store.read().collect())) == want

@@ -7,9 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from panelkit import config
+from panelkit.operators.shape import ordered_columns
 from panelkit.plans import queries as q
 from panelkit.plans import release as rel
 from panelkit.plans.build import PanelBuild
+from panelkit.sources import files
 from panelkit.sources.catalog import scan_with_metadata
 from panelkit.sources.store import current_release
 from panelkit.sources.tables import read_table
@@ -63,3 +66,38 @@ def test_validate_reports_violations(spark, sf0001, scratch):
     checks = {r.check: r.violations for r in rel.validate(spark, base, deny, fail=False).collect()}
     assert checks == {"columns_in_codebook": 3, "no_whitespace": 1, "lowercase": 1,
                       "no_empty_rows": 1, "no_deprecated_names": 1}
+
+
+def test_published_json_reads_back_and_an_empty_row_is_found(spark, scratch):
+    # a made-up panel whose second row holds no value
+    rows = [("Arden", 2000, "ARD", 10, 5.5, 1.25, False), ("Arden", 2001, "ARD", None, None, None, False),
+            ("World", 2000, None, 20, None, 0.0, True)]
+    panel = spark.createDataFrame(
+        rows, "country string, year int, iso_code string, population long, gdp double, co2 double, is_aggregate boolean")
+    names = ["country", "year", "iso_code", "population", "gdp", "co2", "is_aggregate"]
+    codebook = spark.createDataFrame(
+        [("panel", i + 1, name, "text", "", "") for i, name in enumerate(names)],
+        "table_name string, position int, column string, description string, unit string, source string")
+    rel.publish(panel, codebook, scratch)
+    path = rel.latest_release(spark, scratch)
+    documents = {r.country: r for r in files.read_entity_json(spark, f"{path}/data_json").collect()}
+    assert documents["Arden"].iso_code == "ARD" and documents["World"].data == [{"year": 2000, "population": 20, "co2": 0.0}]
+    assert documents["Arden"].data == [{"year": 2000, "population": 10, "gdp": 5.5, "co2": 1.25}, {"year": 2001}]
+    assert spark.read.json(f"{path}/data_json").where("is_aggregate").count() == 1
+    report = rel.validate(spark, path, spark.createDataFrame([], "name string"), fail=False).collect()
+    assert {r.check: r.violations for r in report}["no_empty_rows"] == 1
+    assert sum(r.violations for r in report) == 1
+
+
+def test_panel_codebook_lists_the_sources_of_all_inputs(spark, sf0001):
+    rows = {r.column: r for r in q.panel_codebook(spark, sf0001).collect()}
+    panel = q.build_emissions_panel(spark, sf0001)
+    assert sorted(rows) == sorted(panel.columns) == sorted(config.PUBLISHED_COLUMNS)
+    assert [r.column for r in sorted(rows.values(), key=lambda r: r.position)] == ordered_columns(panel.columns)
+    for column, inputs in {"co2_per_gdp": ["co2", "gdp"], "energy_per_capita": ["primary_energy_consumption", "population"]}.items():
+        labels = [label for name in inputs for label in rows[name].source.split("; ")]
+        assert rows[column].source == "; ".join(dict.fromkeys(labels))
+
+
+def test_published_columns_are_those_of_the_data_file(spark, sf0001):
+    assert q.published_columns() == ordered_columns(PanelBuild(spark, sf0001).denominated.columns)
