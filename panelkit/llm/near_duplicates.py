@@ -57,10 +57,14 @@ def _rarest(size: int, percent: int) -> int:
 
 
 def _signatures(words: int, retained: int | None = None):
-    """Size, key and smallest hashes of each text's set; all hashes if ``retained`` is None."""
+    """Puts the size, key and smallest hashes of each text's set in place of the text.
+
+    All hashes are returned if ``retained`` is None.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(SPACED)
         for batch in batches:
+            rest = batch.select([name for name in batch.schema.names if name != "text"])
             sizes, first, second, hashes = [], [], [], []
             for chunk in hasher.chunks(batch.column("text")):
                 for text in chunk.texts():
@@ -72,9 +76,9 @@ def _signatures(words: int, retained: int | None = None):
             ends = np.cumsum([0, *map(len, hashes)]).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.int64), *hashes])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
+                [*rest.columns, pa.array(sizes, pa.int64()), pa.array(first, pa.int64()),
                  pa.array(second, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
-                names=["doc_id", "n_shingles", "key_a", "key_b", "hashes"])
+                names=[*rest.schema.names, "n_shingles", "key_a", "key_b", "hashes"])
     return run
 
 
@@ -214,9 +218,9 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     row, with a null ``component_id``, and is never kept.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    schema = "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, hashes array<bigint>"
+    schema = "n_shingles bigint, key_a bigint, key_b bigint, hashes array<bigint>"
     key = ["n_shingles", "key_a", "key_b"]
-    found = materialize(docs.mapInArrow(_signatures(words, SKETCH), schema), "near-duplicates")
+    found = materialize(docs.mapInArrow(_signatures(words, SKETCH), f"doc_id bigint, {schema}"), "near-duplicates")
     usable = found.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(
         usable.groupBy(*key).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
@@ -225,10 +229,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     groups = _candidate_groups(classes, percent)
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     groups = groups.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    owners = groups.select(F.col("id").alias("doc_id"))
-    sets = (_only_marked(docs, owners).join(owners, "doc_id", "left_semi").mapInArrow(_signatures(words), schema)
-            .groupBy("doc_id", *key).agg(F.first("hashes").alias("hashes")))
-    members = materialize(sets.withColumnRenamed("doc_id", "id").join(groups, "id"), "near-duplicates")
+    groups = materialize(groups, "near-duplicates")
+    marked = _only_marked(docs, groups.select(F.col("id").alias("doc_id")))
+    # an inner join: Spark would move a semi join ahead of the filter and shuffle every text
+    sets = marked.join(groups, F.col("doc_id") == F.col("id")).select("id", "group", "blocks", "block", "text")
+    sets = sets.mapInArrow(_signatures(words), f"id bigint, group bigint, blocks int, block int, {schema}")
+    members = materialize(sets.groupBy("id", "group", "blocks", "block", *key).agg(
+        F.first("hashes").alias("hashes")), "near-duplicates")
 
     copies = (usable.join(classes.where("copies > 1").select("id", *key), key)
               .select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
