@@ -31,7 +31,7 @@ CHUNKS = rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
 #: Bytes of a bucket's matrix at most, unless one piece alone is longer.
 MATRIX_BYTES = 1 << 16
 #: Chunks and pieces that a task remembers.
-KEPT_PIECES = 400_000
+KEPT_PIECES = 150_000
 #: Characters of text that are split at once.
 PART_BYTES = 1 << 19
 
@@ -75,13 +75,17 @@ class PairTable:
         return found
 
 
+def _tokens(lines: bytes) -> dict[int, bytes]:
+    """The byte string of each id, from lines of base64 tokens and their ranks."""
+    pairs = (line.split() for line in lines.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in pairs}
+
+
 class BytePairs:
     """A vocabulary of byte strings, whose ids are their ranks."""
 
     def __init__(self, lines: bytes):
-        pairs = (line.split() for line in lines.splitlines() if line.strip())
-        self.ids = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ids.items()}
+        self.ids = {token: rank for rank, token in _tokens(lines).items()}
         self.bytes = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int32)
         splits = np.array([(self.ids[token[:k]], self.ids[token[k:]], rank) for token, rank in self.ids.items()
                            for k in range(1, len(token)) if token[:k] in self.ids and token[k:] in self.ids],
@@ -108,9 +112,6 @@ class BytePairs:
         self.kept.update([(chunk, b"".join(map(ids, own))) for chunk, own in zip(new, pieces) if len(own) > 1])
         return [b"".join(map(ids, chunks)) for chunks in split]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-
     def _encode_pieces(self, pieces: list[bytes], known: dict[bytes, int] | None = None) -> list[bytes]:
         known = self.ids if known is None else known
         found = [b""] * len(pieces)
@@ -222,7 +223,8 @@ def decode_ids(ids: Column, path: str | None = None) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(lines)
+        token = _tokens(lines).__getitem__  # merging needs far more memory than this
         for batch in batches:
-            yield pa.array([vocabulary.decode(value.as_py() or b"") for value in batch], pa.binary())
+            yield pa.array([b"".join(map(token, np.frombuffer(value.as_py() or b"", dtype="<u4").tolist()))
+                            for value in batch], pa.binary())
     return decode(ids)

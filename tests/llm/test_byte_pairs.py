@@ -38,7 +38,6 @@ def test_ids_equal_those_of_the_library(vocabulary):
     _, pairs, library = vocabulary
     for text, ids in zip(texts(), pairs.encode(texts())):
         assert np.frombuffer(ids, dtype="<u4").tolist() == library.encode_ordinary(text)
-        assert pairs.decode(ids) == text.encode()
 
 
 def test_one_merge_a_round_and_few_kept_pieces(vocabulary, monkeypatch):
