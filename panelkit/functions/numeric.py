@@ -9,19 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelkit.config import CO2_PER_CARBON
-
 
 def nan_to_null(x: Column) -> Column:
     """NaN and NULL both mean "missing"; keep only NULL."""
     return F.nanvl(x, F.lit(None).cast("double"))
 
 
-def carbon_to_co2(x: Column) -> Column:
-    """Tonnes of carbon to tonnes of CO2."""
-    return x * F.lit(CO2_PER_CARBON)
-
-
 def ratio(numerator: Column, denominator: Column, scale: float = 1.0) -> Column:
     """``numerator * scale / denominator``; NULL when either is NULL or the denominator is zero."""
     num = numerator if scale == 1.0 else numerator * F.lit(scale)

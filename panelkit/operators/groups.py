@@ -12,8 +12,6 @@ partially aggregated ``(group, year)`` sums.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -180,8 +178,3 @@ def group_coverage(leaves: DataFrame, membership: DataFrame) -> DataFrame:
     return present.join(listed, ["group_name", "group_type"]).select(
         "group_name", "group_type", config.TIME, "members", "reporting_members", "members_with_co2",
         F.try_divide(F.lit(100.0) * F.col("members_with_co2"), F.col("members")).alias("coverage_pct"))
-
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    """Concatenate row sets by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)

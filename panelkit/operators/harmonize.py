@@ -1,15 +1,12 @@
 """Map raw location spellings to canonical names.
 
 Matching happens once per distinct ``(provider, raw name)`` rather than once per
-delivery: the spellings are pre-aggregated (with their row counts and year
-span) before anything is shuffled, so the joins against ``locations`` and
-``name_aliases`` stay small.
-
-Joining the resolution back to the deliveries is where skew bites: one
-spelling ("World") can carry a large share of all rows.  Spellings holding
-more than ``1 / max_hot`` of the rows are *hot*; there are fewer than
-``max_hot`` of them by construction, so they are joined by broadcast on the map
-side, and only the remaining cold spellings go through a shuffled join.
+delivery: spellings are reduced before anything is shuffled, so the joins
+against ``locations`` and ``name_aliases`` stay small.
+
+The resolved spellings are stored before they are joined back to the
+deliveries.  Spark then knows their size: it broadcasts them while they are
+few, and beyond that splits the partitions of frequent spellings such as "World".
 """
 
 from __future__ import annotations
@@ -24,7 +21,6 @@ from panelkit.session import materialize
 
 SPELLING = ["provider", "location"]
 RESOLVED = ["name", "country", "via"]
-MAX_HOT_SPELLINGS = 1024
 
 
 def spelling_stats(deliveries: DataFrame) -> DataFrame:
@@ -38,10 +34,8 @@ def spelling_stats(deliveries: DataFrame) -> DataFrame:
 
 
 def distinct_spellings(*deliveries: DataFrame) -> DataFrame:
-    """``(provider, location, rows)`` over any number of delivery tables."""
-    parts = [spelling_stats(d).select(*SPELLING, "rows") for d in deliveries]
-    combined = reduce(lambda a, b: a.unionByName(b), parts)
-    return combined.groupBy(*SPELLING).agg(F.sum("rows").alias("rows"))
+    """Every ``(provider, location)`` of any number of delivery tables, once."""
+    return reduce(DataFrame.union, [d.select(*SPELLING) for d in deliveries]).distinct()
 
 
 def alias_keys(aliases: DataFrame) -> DataFrame:
@@ -94,23 +88,10 @@ def name_map(spellings: DataFrame, locations: DataFrame, aliases: DataFrame) ->
     )
 
 
-def harmonize(deliveries: DataFrame, names: DataFrame, max_hot: int = MAX_HOT_SPELLINGS) -> DataFrame:
+def harmonize(deliveries: DataFrame, names: DataFrame) -> DataFrame:
     """Attach ``name``, ``country`` and ``via`` to each delivery row by its exact spelling.
 
-    ``names`` must cover every spelling of ``deliveries`` and carry ``rows``.
-    Hot spellings (over ``1 / max_hot`` of all rows, so fewer than ``max_hot``
-    of them) are broadcast; the cold remainder is joined with a shuffle that no
-    single spelling can dominate.
+    ``names`` comes from ``name_map``.  Spellings that it lacks get nulls.
     """
-    names = materialize(names.select(*SPELLING, *RESOLVED, "rows"), "spellings")
-    total = names.agg(F.sum("rows").alias("n")).first()["n"] or 0
-    cut = total / max_hot
-    hot = names.where(F.col("rows") > F.lit(cut)).select(
-        *SPELLING, *[F.col(c).alias(f"_hot_{c}") for c in RESOLVED])
-    cold = names.where(F.col("rows") <= F.lit(cut)).select(*SPELLING, *RESOLVED)
-    tagged = deliveries.join(F.broadcast(hot), SPELLING, "left")
-    columns = deliveries.columns
-    hot_rows = tagged.where(F.col("_hot_via").isNotNull()).select(
-        *columns, *[F.col(f"_hot_{c}").alias(c) for c in RESOLVED])
-    cold_rows = tagged.where(F.col("_hot_via").isNull()).select(*columns).join(cold, SPELLING, "left")
-    return hot_rows.unionByName(cold_rows)
+    names = materialize(names.select(*SPELLING, *RESOLVED), "spellings")
+    return deliveries.join(names, SPELLING, "left")

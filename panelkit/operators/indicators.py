@@ -128,3 +128,27 @@ def all_indicators(panel: DataFrame) -> DataFrame:
         **per_capita_columns(), **per_gdp_columns(),
         **per_unit_energy_columns(), **trade_columns(),
     })
+
+
+def emission_drivers(panel: DataFrame) -> DataFrame:
+    """Each change in CO2 between complete years, split into the effects of its four factors.
+
+    CO2 is the product of population, GDP per person, energy per GDP and CO2 per
+    energy.  A factor's effect is the logarithm of its growth, weighted by the
+    logarithmic mean of both CO2 values, so the effects add up to the change.  A year
+    is complete if all four inputs are above zero; it is compared with the latest
+    complete year before it.
+    """
+    co2, people, gdp, energy = map(F.col, ["co2", "population", "gdp", "primary_energy_consumption"])
+    factors = {"population": people.cast("double"), "income": gdp / people,
+               "energy_intensity": energy / gdp, "carbon_intensity": co2 / energy}
+    complete = panel.where((co2 > 0) & (people > 0) & (gdp > 0) & (energy > 0)).select(
+        config.ENTITY, config.TIME, "co2", *[value.alias(name) for name, value in factors.items()])
+    earlier = _by_entity()
+    pairs = complete.withColumns(
+        {f"previous_{c}": F.lag(c).over(earlier) for c in (config.TIME, "co2", *factors)}).where("previous_year is not null")
+    change = co2 - F.col("previous_co2")
+    mean = F.when(change == 0, co2).otherwise(change / F.log1p(change / F.col("previous_co2")))
+    return pairs.select(
+        config.ENTITY, config.TIME, "previous_year", change.alias("co2_change"),
+        *[(mean * F.log(F.col(name) / F.col(f"previous_{name}"))).alias(f"{name}_effect") for name in factors])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit import config
 from panelkit.functions.numeric import nan_to_null
 from panelkit.operators.harmonize import distinct_spellings, harmonize, name_map
+from panelkit.operators.observations import latest_observations
 
 OBSERVATION_COLUMNS = [
     "report_id", "provider", "release", "country", "iso_code", "year",
@@ -44,6 +45,24 @@ def stored_unit() -> F.Column:
     return unit
 
 
+def with_usable_value(reports: DataFrame) -> DataFrame:
+    """Deliveries whose unit and year are acceptable, whatever their name."""
+    unit, year = F.col("unit").isin(config.ACCEPTED_UNITS), F.col("year").between(config.FIRST_YEAR, config.LAST_YEAR)
+    return reports.where(F.coalesce(unit, F.lit(True)) & F.coalesce(year, F.lit(True)))
+
+
+def best_by_spelling(reports: DataFrame) -> DataFrame:
+    """The winning usable delivery per provider, raw location, year and measure.
+
+    One partially aggregated pass over the deliveries.  Names are resolved on its
+    small result, where spellings of one country then compete again.
+    """
+    cells = with_usable_value(reports).select(
+        "provider", F.col("location").alias("country"), "year", "measure", converted_value().alias("value"),
+        stored_unit().alias("unit"), "release", "report_id", "received_at")
+    return latest_observations(cells, keep_received_at=True).withColumnRenamed("country", "location")
+
+
 def classify_reports(reports: DataFrame, locations: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every delivery with its harmonised ``country`` and its ``reason`` (NULL when accepted)."""
     names = name_map(distinct_spellings(reports), locations, aliases)

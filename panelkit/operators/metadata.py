@@ -143,31 +143,6 @@ def metadata_warnings(original: DataFrame, overridden: DataFrame) -> DataFrame:
     return after.unionByName(before).select(*INDICATOR_KEY, F.inline(F.array_compact("w")))
 
 
-def panel_indicators(indicators: DataFrame, columns: list[str], table_name: str) -> DataFrame:
-    """Metadata for a panel's own columns, assembled from every documented table.
-
-    Each column takes the metadata of the first table (in code-point order)
-    that documents exactly that name; a column no table documents gets its
-    name as title and nothing else, so the codebook still lists it and the
-    metadata warnings point at it.
-    """
-    spark = indicators.sparkSession
-    wanted = spark.createDataFrame([(c,) for c in columns], "column_name string")
-    first_doc = Window.partitionBy("column_name").orderBy("table_name")
-    documented = (
-        indicators.join(F.broadcast(wanted), "column_name", "left_semi")
-        .withColumn("_rn", F.row_number().over(first_doc)).where("_rn = 1").drop("_rn")
-    )
-    empty_origins = F.array().cast(T.ArrayType(ORIGIN))
-    nul = F.lit(None).cast("string")
-    stub = F.broadcast(wanted).join(documented.select("column_name"), "column_name", "left_anti").select(
-        F.col("column_name"), F.col("column_name").alias("title"), nul.alias("title_public"),
-        nul.alias("description_short"), nul.alias("description"), nul.alias("unit"),
-        empty_origins.alias("origins"))
-    return documented.drop("table_name").unionByName(stub).select(
-        F.lit(table_name).alias("table_name"), *[c for c in indicators.columns if c != "table_name"])
-
-
 def published_metadata(panel: DataFrame, indicators: DataFrame) -> DataFrame:
     """Metadata of every documented column, the panel's own before that of other tables.
 

@@ -31,17 +31,6 @@ def latest_observations(accepted: DataFrame, keep_received_at: bool = False) ->
     return best.select(*cols)
 
 
-def merge_observations(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of accepted deliveries into a stored observation table.
-
-    Both inputs carry ``received_at``; the result is again a stored table.  The
-    merge is idempotent and order-independent.
-    """
-    cols = [*CELL, "value", "unit", "release", "report_id", "received_at"]
-    return latest_observations(stored.select(*cols).unionByName(batch.select(*cols)),
-                               keep_received_at=True)
-
-
 def observations_as_of(accepted: DataFrame, moment: F.Column) -> DataFrame:
     """The observation table as it stood at ``moment`` (deliveries received later are ignored)."""
     return latest_observations(accepted.where(F.col("received_at") <= moment))

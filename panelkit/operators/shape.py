@@ -18,15 +18,6 @@ def ordered_columns(columns: list[str], first: list[str] | None = None) -> list[
     return first + sorted(c for c in columns if c not in first)
 
 
-def order_columns(df: DataFrame, first: list[str] | None = None) -> DataFrame:
-    return df.select(*ordered_columns(df.columns, first))
-
-
-def sort_panel(df: DataFrame) -> DataFrame:
-    """Rows by entity, then year, ascending (a range-partitioned global sort)."""
-    return df.orderBy(F.asc_nulls_last(config.ENTITY), F.asc_nulls_last(config.TIME))
-
-
 def entity_slice(df: DataFrame, name: str, drop: list[str] | None = None) -> DataFrame:
     """One entity's rows without the entity and attribute columns."""
     return df.where(F.col(config.ENTITY) == name).drop(*(drop or [config.ENTITY, "iso_code"]))

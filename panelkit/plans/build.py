@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.operators import energy as energy_ops
-from panelkit.operators import groups, indicators, ingest, metadata, observations
-from panelkit.operators.harmonize import distinct_spellings, name_map
-from panelkit.operators.shape import latest_year
+from panelkit.operators import checks, groups, indicators, ingest, metadata, observations
+from panelkit.operators.harmonize import distinct_spellings, harmonize, name_map, spelling_stats
+from panelkit.operators.shape import ordered_columns
 from panelkit.session import materialize
 from panelkit.sources.tables import RawTables
 
@@ -75,7 +75,11 @@ class PanelBuild:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return observations.latest_observations(self.accepted)
+        """The winning delivery per cell, from one scan of the deliveries."""
+        t = self.tables
+        best = materialize(ingest.best_by_spelling(t.emission_reports), "observations")
+        names = name_map(distinct_spellings(best), t.locations, t.name_aliases)
+        return observations.latest_observations(harmonize(best, names).where(F.col("via") != "none"))
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -153,7 +157,7 @@ class PanelBuild:
         t = self.tables
         dens = self.denominators.select(
             F.col("location").alias(config.ENTITY), config.TIME, "population", "gdp")
-        own_energy = self.combined_energy.select(*KEYS, "primary_energy_consumption")
+        own_energy = materialize(self.combined_energy.select(*KEYS, "primary_energy_consumption"))
         base = materialize(self.folded.join(dens, KEYS, "left").join(own_energy, KEYS, "left"))
         plain = self._location_rows(base).withColumn("is_aggregate", F.lit(False))
         computed = (
@@ -182,29 +186,42 @@ class PanelBuild:
         """Every published column: inputs plus all derived indicators."""
         return indicators.all_indicators(self.indicator_base(reuse=True))
 
+    @cached_property
+    def published(self) -> DataFrame:
+        """The published panel: its documented columns in order, without rows that hold no value."""
+        panel = checks.drop_empty_rows(self.full_panel, [*config.MEASURES, *DENOMINATOR_COLUMNS])
+        return panel.select(*ordered_columns(config.PUBLISHED_COLUMNS))
+
     # -- metadata -----------------------------------------------------------
 
     @cached_property
     def unique_indicators(self) -> DataFrame:
         return metadata.unique_indicators(self.tables.indicators)
 
+    @cached_property
     def latest_year_value(self) -> int | None:
-        """Greatest year of the merged panel (one scalar, computed once).
+        """Greatest year of the merged panel, from the years of each usable spelling."""
+        t = self.tables
+        years = name_map(spelling_stats(ingest.with_usable_value(t.emission_reports)), t.locations, t.name_aliases)
+        return years.where(F.col("via") != "none").agg(F.max("last_year").alias("year")).first()["year"]
 
-        The merged panel has a row for every year of an accepted delivery, so
-        the accepted deliveries give the same year without building the panel.
-        """
-        if not hasattr(self, "_latest_year"):
-            row = latest_year(self.accepted).first()
-            self._latest_year = row["latest_year"] if row else None
-        return self._latest_year
+    def _apply_overrides(self, indicators: DataFrame, publisher: str, dated: bool) -> DataFrame:
+        year = self.latest_year_value if dated else None
+        return metadata.apply_overrides(indicators, F.lit(None if year is None else str(year)), publisher)
+
+    def overridden(self, publisher: str = config.DEFAULT_PUBLISHER, dated: bool = True) -> DataFrame:
+        """Column metadata with the fixed texts of the key columns.
 
-    def overridden(self, publisher: str = config.DEFAULT_PUBLISHER,
-                   year: int | None = None) -> DataFrame:
-        y = year if year is not None else self.latest_year_value()
-        return metadata.apply_overrides(self.unique_indicators, F.lit(None if y is None else str(y)),
-                                        publisher)
+        Their synthetic origin bears the panel's latest year.  Jobs that don't show
+        origins leave out the date and so read no deliveries.
+        """
+        return self._apply_overrides(self.unique_indicators, publisher, dated)
 
     @cached_property
     def codebook(self) -> DataFrame:
         return metadata.build_codebook(self.overridden())
+
+    def published_codebook(self, dated: bool = True) -> DataFrame:
+        """The codebook of the published panel's own columns; ``dated`` as in ``overridden``."""
+        documented = metadata.published_metadata(self.tables.panel_indicators, self.unique_indicators)
+        return metadata.panel_codebook(documented, self._apply_overrides(documented, config.DEFAULT_PUBLISHER, dated))

@@ -694,25 +694,32 @@ STATEMENTS: dict[str, str] = {
 
 APPLY_METADATA_OVERRIDES_SQL = _with(_OVERRIDDEN, "SELECT * FROM overridden")
 
-PUBLISHED_COLUMNS = config.PINNED_COLUMNS + sorted(
-    c for c in M + ["primary_energy_consumption", "is_aggregate"] if c not in config.PINNED_COLUMNS)
+PUBLISHED_COLUMNS = config.PINNED_COLUMNS + sorted(set(config.PUBLISHED_COLUMNS) - set(config.PINNED_COLUMNS))
 
 _PUBLISHED_VALUES = ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(PUBLISHED_COLUMNS))
 
 UNDOCUMENTED_COLUMNS_SQL = _with(_OVERRIDDEN, f"""
-, published(column_name, position) AS (VALUES {_PUBLISHED_VALUES})
+, published(column_name, position) AS (VALUES {_PUBLISHED_VALUES}),
+documented AS (
+    SELECT table_name, "column" AS column_name FROM codebook
+    UNION SELECT 'published_panel', column_name FROM panel_indicators
+    UNION SELECT 'published_panel', column_name FROM indicators
+)
 SELECT t.table_name, p.column_name
-FROM (SELECT DISTINCT table_name FROM codebook) t CROSS JOIN published p
-WHERE NOT EXISTS (SELECT 1 FROM codebook c WHERE c.table_name = t.table_name AND c."column" = p.column_name)
+FROM (SELECT table_name FROM codebook UNION SELECT 'published_panel') t CROSS JOIN published p
+WHERE NOT EXISTS (SELECT 1 FROM documented d WHERE d.table_name = t.table_name AND d.column_name = p.column_name)
 """)
 
-CODEBOOK_ORDER_MISMATCHES_SQL = _with(_OVERRIDDEN, f"""
-, published(data_column, position) AS (VALUES {_PUBLISHED_VALUES}),
-first_table AS (SELECT * FROM codebook WHERE table_name = (SELECT min(table_name) FROM codebook))
-SELECT coalesce(p.position, f.position)::INTEGER AS position, p.data_column, f."column" AS codebook_column
-FROM published p FULL JOIN first_table f ON f.position = p.position
-WHERE p.data_column IS DISTINCT FROM f."column"
-""")
+CODEBOOK_ORDER_MISMATCHES_SQL = f"""
+WITH published(data_column, position) AS (VALUES {_PUBLISHED_VALUES}),
+own AS (
+    SELECT data_column AS codebook_column, row_number() OVER (ORDER BY position) AS position FROM published
+    WHERE data_column IN (SELECT column_name FROM panel_indicators UNION SELECT column_name FROM indicators)
+)
+SELECT coalesce(p.position, o.position)::INTEGER AS position, p.data_column, o.codebook_column
+FROM published p FULL JOIN own o ON o.position = p.position
+WHERE p.data_column IS DISTINCT FROM o.codebook_column
+"""
 
 _GROWTH_SQL = ", ".join([
     "c.co2 - p.co2 AS co2_growth_abs",

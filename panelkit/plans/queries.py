@@ -15,12 +15,12 @@ from panelkit import config
 from panelkit.operators import checks, energy, groups, indicators, metadata, observations, reports
 from panelkit.operators.harmonize import name_map, spelling_stats
 from panelkit.operators.shape import distinct_entities as _distinct_entities
-from panelkit.operators.shape import first_attribute, latest_year as _latest_year, ordered_columns
+from panelkit.operators.shape import entity_slice, first_attribute, latest_year as _latest_year, ordered_columns
 from panelkit.plans import release as rel
 from panelkit.plans.build import KEYS, PanelBuild
 from panelkit.session import run_id, work_dir
 from panelkit.sources import files
-from panelkit.sources.catalog import latest_version
+from panelkit.sources.catalog import column_summary, latest_version, scan_with_metadata
 from panelkit.sources.store import ObservationStore, write_release_commit
 from panelkit.sources.tables import read_table
 from panelkit.streaming import lateness as lateness_stream
@@ -369,6 +369,16 @@ def build_emissions_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.drop_empty_rows(full, values).select(*ordered_columns(full.columns))
 
 
+def country_records(spark: SparkSession, tables_dir: str, country: str = config.WORLD) -> DataFrame:
+    """The published yearly records of one location, without its name and code."""
+    return entity_slice(PanelBuild(spark, tables_dir).published, country)
+
+
+def emission_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes in CO2, split into the effects of population, income, energy and carbon intensity."""
+    return indicators.emission_drivers(PanelBuild(spark, tables_dir).denominated)
+
+
 # -- metadata -----------------------------------------------------------------
 
 def strip_detail_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,7 +394,7 @@ def apply_metadata_overrides(spark: SparkSession, tables_dir: str,
 
 def describe_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each indicator's one-line codebook description."""
-    return metadata.descriptions(PanelBuild(spark, tables_dir).overridden())
+    return metadata.descriptions(PanelBuild(spark, tables_dir).overridden(dated=False))
 
 
 def source_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -434,47 +444,43 @@ def uppercase_column_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def published_columns() -> list[str]:
     """Column order of the published panel's data file."""
-    return ordered_columns([*config.PINNED_COLUMNS, *config.MEASURES, "is_aggregate", "primary_energy_consumption"])
+    return ordered_columns(config.PUBLISHED_COLUMNS)
 
 
 def panel_codebook(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The codebook of the published panel: what each column means, its unit and all its sources."""
-    b = PanelBuild(spark, tables_dir)
-    year = b.latest_year_value()
-    documented = metadata.published_metadata(b.tables.panel_indicators, b.unique_indicators)
-    overridden = metadata.apply_overrides(documented, F.lit(None if year is None else str(year)), config.DEFAULT_PUBLISHER)
-    return metadata.panel_codebook(documented, overridden)
+    return PanelBuild(spark, tables_dir).published_codebook()
 
 
 def undocumented_columns(spark: SparkSession, tables_dir: str,
                          columns: list[str] | None = None) -> DataFrame:
-    """Published data columns that a documented table's codebook does not list.
+    """Published data columns that a codebook does not list.
 
-    Every table of the codebook is checked against ``columns`` (by default
-    the columns of the published panel).
+    ``columns`` (by default those of the published panel) are checked against the
+    panel's own codebook, as table ``published_panel``, and that of every documented table.
     """
     b = PanelBuild(spark, tables_dir)
-    names = columns or published_columns()
-    tables = b.codebook.select("table_name").distinct()
-    data = tables.select("table_name", F.explode(F.array(*[F.lit(c) for c in names])).alias("column_name"))
-    return checks.undocumented_columns(data, b.codebook)
+    own = b.published_codebook(dated=False).select(F.lit(rel.PANEL_TABLE).alias("table_name"), "column")
+    others = metadata.build_codebook(b.overridden(dated=False)).select("table_name", "column")
+    tables = others.select("table_name").union(spark.createDataFrame([(rel.PANEL_TABLE,)], "table_name string"))
+    names = F.array(*[F.lit(c) for c in columns or published_columns()])
+    data = tables.distinct().select("table_name", F.explode(names).alias("column_name"))
+    return checks.undocumented_columns(data, own.union(others))
 
 
 def codebook_order_mismatches(spark: SparkSession, tables_dir: str, table_name: str | None = None,
                               columns: list[str] | None = None) -> DataFrame:
-    """Positions where a table's codebook order and the data order disagree.
+    """Positions where a codebook's order and the data order disagree.
 
-    By default the first documented table (in code-point order) is compared
-    with the columns of the published panel.
+    By default the published panel's own codebook is compared with its columns;
+    ``table_name`` picks the codebook of a documented table instead.
     """
     b = PanelBuild(spark, tables_dir)
-    names = columns or published_columns()
-    cb = b.codebook
     if table_name is None:
-        first = cb.agg(F.min("table_name").alias("t")).first()
-        table_name = first["t"] if first else None
-    return checks.order_mismatches(rel.column_positions(spark, names),
-                                   cb.where(F.col("table_name") == F.lit(table_name)))
+        codebook = b.published_codebook(dated=False)
+    else:
+        codebook = metadata.build_codebook(b.overridden(dated=False)).where(F.col("table_name") == table_name)
+    return checks.order_mismatches(rel.column_positions(spark, columns or published_columns()), codebook)
 
 
 def deprecated_names_in_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -535,22 +541,22 @@ def export_entity_json(spark: SparkSession, tables_dir: str, out: str | None = N
                    lambda p, _: files.read_entity_json(spark, p))
 
 
+def load_documented_panel(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Store the published panel with its column metadata, load both, and list the loaded columns."""
+    b = PanelBuild(spark, tables_dir)
+    path = f"{_out(spark, out, 'documented_panel')}/{run_id()}"
+    rel.with_column_metadata(b.published, b.published_codebook()).write.parquet(path)
+    return column_summary(*scan_with_metadata(spark, path))
+
+
 def release_inputs(b: PanelBuild, table_name: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """The finished panel (empty rows removed, every column kept) and the codebook that gates it.
+    """The published panel and the codebook that gates it.
 
-    With ``table_name`` the codebook of that documented table is used;
-    otherwise the panel's own codebook is assembled from the metadata of its
-    columns wherever a documented table has it.
+    That is the panel's own codebook, or with ``table_name`` that of a documented table.
     """
-    values = [*config.MEASURES, "population", "gdp", "primary_energy_consumption"]
-    panel = checks.drop_empty_rows(b.denominated, values)
     if table_name is not None:
-        codebook = b.codebook.where(F.col("table_name") == F.lit(table_name))
-    else:
-        y = b.latest_year_value()
-        codebook = rel.panel_codebook(b.unique_indicators, ordered_columns(panel.columns),
-                                      F.lit(None if y is None else str(y)))
-    return panel, codebook
+        return b.published, b.codebook.where(F.col("table_name") == table_name)
+    return b.published, b.published_codebook().withColumn("table_name", F.lit(rel.PANEL_TABLE))
 
 
 def publish_release(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -594,3 +600,9 @@ def stream_release_lateness(spark: SparkSession, tables_dir: str,
     stream = observation_stream.delivery_stream(spark, tables_dir, EMISSION_FILES, files_per_batch)
     return lateness_stream.run_lateness_stream(spark, stream, work)
 
+
+def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Consume the emission deliveries as a stream and return the rejected ones, each once."""
+    work = work_dir(spark, "stream_quarantine")
+    observation_stream.run_observation_stream(spark, tables_dir, tables_dir, work, EMISSION_FILES, files_per_batch)
+    return observation_stream.read_quarantine(spark, f"{work}/quarantine")

@@ -40,3 +40,14 @@ def scan_with_metadata(spark, path: str):
         for f in df.schema.fields
     ]
     return df.select(*cols), meta
+
+
+def column_summary(data: DataFrame, metadata: dict[str, dict]) -> DataFrame:
+    """One row per column: its place from 1, description, unit, source, and how many rows have a value."""
+    known = [metadata.get(c, {}) for c in data.columns]
+    columns = data.sparkSession.createDataFrame(
+        [(i + 1, c, m.get("description"), m.get("unit"), m.get("source"))
+         for i, (c, m) in enumerate(zip(data.columns, known))],
+        "position int, column string, description string, unit string, source string")
+    counts = data.agg(*[F.count(c).alias(c) for c in data.columns]).unpivot([], data.columns, "column", "non_null")
+    return columns.join(counts, "column").select(*columns.columns, "non_null")

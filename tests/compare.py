@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = [
     "emission_reports", "energy_use", "denominators", "locations", "name_aliases",
-    "group_members", "group_exclusions", "entity_folds", "deprecated_names", "indicators",
+    "group_members", "group_exclusions", "entity_folds", "deprecated_names", "indicators", "panel_indicators",
     "dataset_catalog",
 ]
 

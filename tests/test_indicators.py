@@ -6,6 +6,8 @@ and an empty row.  World is 10, 20, NULL and 20 for 2000 to 2003.
 
 from __future__ import annotations
 
+import math
+
 import pytest
 
 from panelkit import config
@@ -89,3 +91,18 @@ def test_windows_plan_one_exchange(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_emission_drivers_add_up(spark):
+    # made-up years: 2001 lacks GDP, and CO2 stays the same from 2002 to 2003
+    rows = [("A", 2000, 10.0, 100, 1000.0, 50.0), ("A", 2001, 11.0, 100, None, 50.0),
+            ("A", 2002, 20.0, 200, 1000.0, 50.0), ("A", 2003, 20.0, 100, 1000.0, 50.0), ("B", 2000, 1.0, 1, 1.0, 1.0)]
+    panel = spark.createDataFrame(
+        rows, "country string, year int, co2 double, population long, gdp double, primary_energy_consumption double")
+    first, second = indicators.emission_drivers(panel).orderBy("year").collect()
+    assert (first.year, first.previous_year, first.co2_change) == (2002, 2000, 10.0)
+    # population doubles, so its effect is the whole change; income halves; carbon intensity doubles
+    effects = [first.population_effect, first.income_effect, first.energy_intensity_effect, first.carbon_intensity_effect]
+    assert effects == pytest.approx([10.0, -10.0, 0.0, 10.0])
+    assert (second.previous_year, second.co2_change) == (2002, 0.0)
+    assert second.population_effect == pytest.approx(-20 * math.log(2)) == pytest.approx(-second.income_effect)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from panelkit.plans import queries as q
+from panelkit.plans.build import PanelBuild
 from panelkit.sources.store import ObservationStore
 from tests.tables import location, report, write_tables
 
@@ -84,7 +85,6 @@ def test_release_revisions(spark, root):
 
 
 def test_store_merge_is_idempotent_and_order_free(spark, root, scratch):
-    from panelkit.plans.build import PanelBuild
 
     accepted = PanelBuild(spark, root).accepted
     early = accepted.where("release < '2023-06-01'")
@@ -124,25 +124,29 @@ def test_first_iso_code_keeps_null(spark):
     assert (gap.null_rows, gap.coded_rows, gap.first_coded_year, gap.codes) == (1, 2, 1990, 1)
 
 
-def test_hot_and_cold_spellings_resolve_alike(spark, sf001):
-    from panelkit.operators.harmonize import distinct_spellings, harmonize, name_map
-    from panelkit.sources.tables import read_table
+def test_names_are_joined_whether_or_not_they_fit_a_broadcast(spark, sf0001):
+    names = q.quarantined_reports(spark, sf0001).collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert sorted(map(tuple, q.quarantined_reports(spark, sf0001).collect())) == sorted(map(tuple, names))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
 
-    reports = read_table(spark, sf001, "emission_reports")
-    names = name_map(distinct_spellings(reports), read_table(spark, sf001, "locations"),
-                     read_table(spark, sf001, "name_aliases"))
 
-    def resolved(max_hot):
-        out = harmonize(reports, names, max_hot).select("report_id", "country", "via")
-        return sorted(map(tuple, out.collect()))
-
-    all_cold, all_hot, mixed = resolved(1), resolved(10 ** 9), resolved(1024)
-    assert len(all_cold) == reports.count()
-    assert all_cold == all_hot == mixed
+def test_spellings_of_one_country_compete_for_a_cell(spark):
+    # made-up deliveries: the later release wins, but not with an unknown unit
+    root = write_tables(spark, {
+        "locations": [location(1, "Tavon")], "name_aliases": [("Tavonia", "Tavon", None)],
+        "emission_reports": [report(1, CLP, "2022-01-15", "Tavon", 2000, "coal", 1.0),
+                             report(2, CLP, "2023-01-15", "Tavonia", 2000, "coal", 2.0),
+                             report(3, CLP, "2023-06-15", "TAVON", 2000, "coal", 3.0, "GtC"),
+                             report(4, CLP, "2023-06-15", "Nowhere", 2010, "coal", 4.0)]})
+    assert [(r.country, r.year, r.coal_co2) for r in q.merged_emissions_panel(spark, root).collect()] == [("Tavon", 2000, 2.0)]
+    assert PanelBuild(spark, root).latest_year_value == 2000
 
 
 def test_store_compaction_keeps_the_table(spark, root, scratch):
-    from panelkit.plans.build import PanelBuild
 
     accepted = PanelBuild(spark, root).accepted
     store = ObservationStore(spark, f"{scratch}/store")
@@ -157,7 +161,6 @@ def test_store_compaction_keeps_the_table(spark, root, scratch):
 
 
 def test_store_keeps_deliveries_merged_after_a_compaction(spark, root, scratch):
-    from panelkit.plans.build import PanelBuild
 
     accepted = PanelBuild(spark, root).accepted
     early, late = accepted.where("release < '2023-06-01'"), accepted.where("release >= '2023-06-01'")

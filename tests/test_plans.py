@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from panelkit.operators import observations, reports
-from panelkit.operators.harmonize import distinct_spellings, harmonize, name_map
+from panelkit.plans import queries
 from panelkit.sources.catalog import latest_version
 from panelkit.sources.tables import read_table
 
@@ -14,12 +14,9 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_hot_spellings_join_by_broadcast(spark, sf001):
-    reports_ = read_table(spark, sf001, "emission_reports")
-    names = name_map(distinct_spellings(reports_), read_table(spark, sf001, "locations"),
-                     read_table(spark, sf001, "name_aliases"))
-    plan = _plan(harmonize(reports_, names))
-    assert "BroadcastHashJoin" in plan
+def test_column_checks_read_no_deliveries(spark, sf0001):
+    for query in (queries.describe_indicators, queries.undocumented_columns, queries.codebook_order_mismatches):
+        assert not any("emission_reports" in name for name in query(spark, sf0001).inputFiles())
 
 
 def test_winning_delivery_is_aggregated_before_the_shuffle(spark, sf001):

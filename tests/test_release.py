@@ -100,4 +100,22 @@ def test_panel_codebook_lists_the_sources_of_all_inputs(spark, sf0001):
 
 
 def test_published_columns_are_those_of_the_data_file(spark, sf0001):
-    assert q.published_columns() == ordered_columns(PanelBuild(spark, sf0001).denominated.columns)
+    assert q.published_columns() == PanelBuild(spark, sf0001).published.columns
+
+
+def test_a_stored_panel_loads_with_its_metadata(spark, sf0001):
+    loaded = {r.column: r for r in q.load_documented_panel(spark, sf0001).collect()}
+    codebook = q.panel_codebook(spark, sf0001).collect()
+    assert len(loaded) == len(codebook) == 79
+    for row in codebook:
+        found = loaded[row.column]
+        assert (found.position, found.description, found.unit, found.source) == tuple(row[i] for i in (0, 2, 3, 4))
+    panel = PanelBuild(spark, sf0001).published
+    assert loaded["year"].non_null == panel.count()
+    assert loaded["gdp"].non_null == panel.where("gdp is not null").count()
+
+
+def test_records_of_one_country(spark, sf0001):
+    records = q.country_records(spark, sf0001, "World")
+    assert len(records.columns) == 77 and "country" not in records.columns
+    assert records.count() == PanelBuild(spark, sf0001).published.where("country = 'World'").count() > 0

@@ -51,5 +51,5 @@ def test_stream_resumes_after_restart(spark, sf0001, scratch):
 def test_streams_read_folder_tables(spark, sf0001, scratch):
     for name in ("emission_reports", "locations", "name_aliases"):
         read_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
-    for stream in (q.stream_observations_latest, q.stream_release_lateness):
+    for stream in (q.stream_observations_latest, q.stream_release_lateness, q.stream_quarantine):
         assert sorted(map(tuple, stream(spark, scratch).collect())) == sorted(map(tuple, stream(spark, sf0001).collect()))
