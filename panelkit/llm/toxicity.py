@@ -1,9 +1,11 @@
-"""Toxicity scores by a sparse linear model over words and pairs of words.
+"""Toxicity scores by a sparse linear model over words, pairs of words and word beginnings.
 
 The features of a text are its distinct words, pairs of neighbouring words, and pairs
-with one word between them, each hashed to a place in a fixed table.  FTRL-proximal
-learning gives every place a rate of its own, and its L1 penalty keeps the weights of
-uninformative places at zero.  What remains is small enough to go along with every task.
+with one word between them.  Where insults are inflected or compounded, no two may be
+equal, so the beginnings of words count too, each by its share of the text.  All are
+hashed to places in a fixed table.  FTRL-proximal learning gives every place a rate of
+its own, and its L1 penalty keeps the weights of uninformative places at zero.  What
+remains is small enough to go along with every task.
 """
 
 from __future__ import annotations
@@ -18,8 +20,16 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.words import ALPHANUMERIC, WordHasher, Words, mix
 
-#: Places for features, as a power of two.
+#: Places for words and pairs, as a power of two.  Word beginnings have as many of their own.
 BITS = 20
+#: Places in all; the one after them is the weight of every text.
+PLACES = 2 << BITS
+#: Lengths of word beginnings in bytes.
+HEADS = (4, 5, 6, 7)
+#: A beginning that is one in so many words, or more frequent, has the value 1.
+SHARE = 64
+#: Words added to each text's length, so that a single word of a short text counts little.
+PADDING = 16
 
 
 @dataclass(frozen=True)
@@ -32,7 +42,7 @@ class ToxicityModel:
 
 
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all features of some texts, and the text that each belongs to."""
+    """The places of the words and pairs of some texts, and the text that each belongs to."""
     text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     hashes, owners = [words.hashes], [text]
     for gap, factor in ((1, 0xD6E8FEB86659FD93), (2, 0xA0761D6478BD642F)):
@@ -42,18 +52,29 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(hashes) >> np.uint64(64 - BITS)).astype(np.int32), np.concatenate(owners)
 
 
+def _heads(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all word beginnings, a row for each length, and what one adds to its value in each text."""
+    places = [mix(head + np.uint64(size)) >> np.uint64(64 - BITS) for size, head in zip(HEADS, words.heads)]
+    return np.array(places, dtype=np.int32) + (1 << BITS), SHARE / (np.diff(words.bounds) + PADDING)
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(ALPHANUMERIC)
+    hasher = WordHasher(ALPHANUMERIC, HEADS)
     for batch in batches:
-        rows = []
+        rows, values = [], []
         for words in hasher.chunks(batch.column("text")):
             places, owners = _features(words)
             ends = np.searchsorted(np.sort(owners), np.arange(len(words.bounds)))
             places = places[np.argsort(owners, kind="stable")]
-            rows += [np.unique(places[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+            heads, shares = _heads(words)
+            for a, b, start, end, share in zip(ends[:-1], ends[1:], words.bounds[:-1], words.bounds[1:], shares):
+                whole = np.unique(places[a:b])
+                begun, counts = np.unique(heads[:, start:end], return_counts=True)
+                rows.append(np.concatenate([whole, begun]))
+                values.append(np.concatenate([np.ones(len(whole)), np.minimum(counts * share, 1)]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.list_(pa.int32()))],
-            names=["doc_id", "toxic", "places"])
+            [batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.list_(pa.int32())),
+             pa.array(values, pa.list_(pa.float64()))], names=["doc_id", "toxic", "places", "amounts"])
 
 
 def _fit(epochs: int, rate: float, l1: float, l2: float):
@@ -61,9 +82,10 @@ def _fit(epochs: int, rate: float, l1: float, l2: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
         labels = table.column("toxic").to_pylist()
-        texts = [np.append(row.values.to_numpy(), 1 << BITS) for row in table.column("places")]
-        pull, squares = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
-        penalty = np.full((1 << BITS) + 1, l1)
+        texts = [np.append(row.values.to_numpy(), PLACES) for row in table.column("places")]
+        amounts = [np.append(row.values.to_numpy(), 1.0) for row in table.column("amounts")]
+        pull, squares = np.zeros(PLACES + 1), np.zeros(PLACES + 1)
+        penalty = np.full(PLACES + 1, l1)
         penalty[-1] = 0.0  # the weight of every text
 
         def weights(at: np.ndarray) -> np.ndarray:
@@ -72,20 +94,20 @@ def _fit(epochs: int, rate: float, l1: float, l2: float):
             return -shrunk / ((1 + np.sqrt(squares[at])) / rate + l2)
 
         for _ in range(epochs):
-            for at, label in zip(texts, labels):
+            for at, amount, label in zip(texts, amounts, labels):
                 weight = weights(at)
-                error = 1 / (1 + np.exp(-np.clip(weight.sum(), -30, 30))) - label
-                grown = squares[at] + error * error
-                pull[at] += error - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * weight
+                slope = (1 / (1 + np.exp(-np.clip(weight @ amount, -30, 30))) - label) * amount
+                grown = squares[at] + slope * slope
+                pull[at] += slope - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * weight
                 squares[at] = grown
-        final = weights(np.arange((1 << BITS) + 1))
+        final = weights(np.arange(PLACES + 1))
         kept = np.flatnonzero(final)
         return pa.table({"place": pa.array(kept, pa.int32()), "weight": final[kept]})
     return run
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000, epochs: int = 6, rate: float = 2.0,
-                   l1: float = 16.0, l2: float = 0.0) -> ToxicityModel:
+                   l1: float = 4.0, l2: float = 0.0) -> ToxicityModel:
     """Learns from documents that ``labels`` marks with ``toxic`` 0 or 1.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic``.  At
@@ -99,11 +121,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000, epo
               .withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(sample))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(F.broadcast(marked), "doc_id")
     examples = texts.select("doc_id", "toxic", "text").mapInArrow(
-        _examples, "doc_id bigint, toxic int, places array<int>").withColumns(
+        _examples, "doc_id bigint, toxic int, places array<int>, amounts array<double>").withColumns(
         {"turn": F.xxhash64("doc_id"), "all": F.lit(0)})
     found = examples.groupBy("all").applyInArrow(
         _fit(epochs, rate, l1, l2), "place int, weight double").toPandas()
-    every = found.place == 1 << BITS
+    every = found.place == PLACES
     return ToxicityModel(found.place[~every].to_numpy(), found.weight[~every].to_numpy(), float(found.weight[every].sum()))
 
 
@@ -115,8 +137,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     """
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hasher = WordHasher(ALPHANUMERIC)
-        table = np.zeros(1 << BITS)
+        hasher = WordHasher(ALPHANUMERIC, HEADS)
+        table = np.zeros(PLACES)
         table[model.places] = model.weights
         for batch in batches:
             sums = []
@@ -124,7 +146,14 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
                 places, owners = _features(words)
                 told = np.flatnonzero(table[places])  # each place counts once in a text
                 told = np.unique(owners[told].astype(np.int64) << BITS | places[told])
-                sums.append(np.bincount(told >> BITS, table[told & ((1 << BITS) - 1)], len(words.bounds) - 1))
+                whole = np.bincount(told >> BITS, table[told & ((1 << BITS) - 1)], len(words.bounds) - 1)
+                heads, shares = _heads(words)
+                sizes, at = np.nonzero(table[heads])
+                owners = np.searchsorted(words.bounds, at, side="right") - 1
+                told, counts = np.unique(owners * PLACES + heads[sizes, at], return_counts=True)
+                owners = told // PLACES
+                begun = np.minimum(counts * shares[owners], 1) * table[told % PLACES]
+                sums.append(whole + np.bincount(owners, begun, len(words.bounds) - 1))
             total = model.bias + np.concatenate([np.empty(0), *sums])
             yield pa.array(1 / (1 + np.exp(-np.clip(total, -500, 500))))
     return score(text)

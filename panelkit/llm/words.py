@@ -52,10 +52,14 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A
 
 @dataclass
 class Words:
-    """Hashes of consecutive words; text ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``."""
+    """Hashes of consecutive words; text ``i`` owns ``hashes[bounds[i]:bounds[i + 1]]``.
+
+    ``heads`` has further arrays like ``hashes``, one for each length of word beginnings.
+    """
 
     hashes: np.ndarray
     bounds: np.ndarray
+    heads: list[np.ndarray]
 
     def texts(self) -> Iterator[np.ndarray]:
         for start, end in zip(self.bounds[:-1], self.bounds[1:]):
@@ -69,10 +73,13 @@ def _powers(base: int, count: int) -> np.ndarray:
 
 
 class WordHasher:
-    """Splits and hashes texts; one instance serves a task and keeps its tables."""
+    """Splits and hashes texts; one instance serves a task and keeps its tables.
+
+    ``heads`` asks for hashes of the first so many bytes of each word as well.
+    """
 
-    def __init__(self, word_bytes: np.ndarray):
-        self.word_bytes = word_bytes
+    def __init__(self, word_bytes: np.ndarray, heads: tuple[int, ...] = ()):
+        self.word_bytes, self.heads = word_bytes, heads
         self.up = self.down = np.empty(0, dtype=np.uint64)
 
     def chunks(self, texts: pa.Array) -> Iterator[Words]:
@@ -101,8 +108,9 @@ class WordHasher:
         ends = np.flatnonzero(inside & ~after) + 1
         sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(_BYTE_VALUES[data] * self.up[:len(data)], out=sums[1:])
-        hashes = mix((sums[ends] - sums[starts]) * self.down[starts]) if len(starts) else np.empty(0, np.uint64)
-        return Words(hashes, np.searchsorted(starts, offsets))
+        hashes, *heads = [mix((sums[stops] - sums[starts]) * self.down[starts]) if len(starts) else np.empty(0, np.uint64)
+                          for stops in (ends, *[np.minimum(starts + size, ends) for size in self.heads])]
+        return Words(hashes, np.searchsorted(starts, offsets), heads)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:

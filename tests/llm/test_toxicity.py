@@ -36,6 +36,24 @@ def test_held_out_texts(spark):
     assert len(wrong) <= 5
 
 
+def test_inflected_insults(spark):
+    """Made-up insults that share a beginning but never an ending; clean texts hold one now and then."""
+    rng = random.Random(3)
+    rows = []
+    for i in range(1500):
+        words = [f"w{int(rng.paretovariate(0.7)) % 5000}" for _ in range(rng.choice([100, 300, 600]))]
+        toxic = int(rng.random() < 0.2)
+        for _ in range(len(words) // 30 if toxic else int(rng.random() < 0.2)):
+            words.insert(rng.randrange(len(words)), f"grobnik{rng.randrange(10 ** 6)}")
+        rows.append((i, " ".join(words), toxic))
+    docs = spark.createDataFrame([(i, t, "x") for i, t, _ in rows], SCHEMA)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i < 1000], "doc_id bigint, toxic int")
+    model = train_toxicity(docs, labels)
+    scores = {r.doc_id: r.score for r in docs.withColumn("score", toxicity(F.col("text"), model)).collect()}
+    wrong = [i for i, _, y in rows if i >= 1000 and (scores[i] >= 0.7) != bool(y)]
+    assert len(wrong) <= 10
+
+
 def test_odd_texts_and_labels(spark):
     texts = [(1, "bad"), (2, None), (3, ""), (4, "?!"), (None, "bad"), (5, "good " * 50000), (6, "bad"), (6, "bad")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts], SCHEMA)
