@@ -13,7 +13,7 @@ from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.neighbours import nearest_neighbours
 from panelkit.llm.secret_scans import scan_secrets
 from panelkit.llm.toxicity import toxicity, train_toxicity
-from panelkit.session import work_dir
+from panelkit.session import materialize, work_dir
 from panelkit.sources.tables import table_path
 
 #: Notices that ``licence_notices`` counts one by one.
@@ -82,9 +82,14 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Digests of each document's token ids and of the text that they decode to."""
+    """Digests of each document's token ids and of the text that they decode to.
+
+    The ids are stored before they are decoded, as a training job would find them, so
+    that no task holds the encoder's and the decoder's memory at once.
+    """
     docs = corpus_table(spark, root, "documents")
-    found = docs.select("doc_id", encode_text(F.col("text")).alias("ids")).withColumn("text", decode_ids(F.col("ids")))
+    ids = materialize(docs.select("doc_id", encode_text(F.col("text")).alias("ids")), "encoding")
+    found = ids.withColumn("text", decode_ids(F.col("ids")))
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
