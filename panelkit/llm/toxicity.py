@@ -71,10 +71,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 whole = np.unique(places[a:b])
                 begun, counts = np.unique(heads[:, start:end], return_counts=True)
                 rows.append(np.concatenate([whole, begun]))
-                values.append(np.concatenate([np.ones(len(whole)), np.minimum(counts * share, 1)]))
+                values.append(np.minimum(counts * share, 1).astype(np.float32))
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), batch.column("toxic"), pa.array(rows, pa.list_(pa.int32())),
-             pa.array(values, pa.list_(pa.float64()))], names=["doc_id", "toxic", "places", "amounts"])
+             pa.array(values, pa.list_(pa.float32()))], names=["doc_id", "toxic", "places", "amounts"])
 
 
 def _fit(epochs: int, rate: float, l1: float, l2: float):
@@ -83,7 +83,9 @@ def _fit(epochs: int, rate: float, l1: float, l2: float):
         table = table.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
         labels = table.column("toxic").to_pylist()
         texts = [np.append(row.values.to_numpy(), PLACES) for row in table.column("places")]
-        amounts = [np.append(row.values.to_numpy(), 1.0) for row in table.column("amounts")]
+        # only word beginnings, which come last, have values other than 1
+        amounts = [np.concatenate([np.ones(len(text) - 1 - len(row), np.float32), row.values.to_numpy(), np.ones(1, np.float32)])
+                   for text, row in zip(texts, table.column("amounts"))]
         pull, squares = np.zeros(PLACES + 1), np.zeros(PLACES + 1)
         penalty = np.full(PLACES + 1, l1)
         penalty[-1] = 0.0  # the weight of every text
@@ -121,7 +123,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 16_000, epo
               .withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(sample))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(F.broadcast(marked), "doc_id")
     examples = texts.select("doc_id", "toxic", "text").mapInArrow(
-        _examples, "doc_id bigint, toxic int, places array<int>, amounts array<double>").withColumns(
+        _examples, "doc_id bigint, toxic int, places array<int>, amounts array<float>").withColumns(
         {"turn": F.xxhash64("doc_id"), "all": F.lit(0)})
     found = examples.groupBy("all").applyInArrow(
         _fit(epochs, rate, l1, l2), "place int, weight double").toPandas()
