@@ -80,12 +80,10 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fit(epochs: int, rate: float, l1: float, l2: float):
     """FTRL-proximal logistic regression, one text at a time in the order of a hash."""
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("turn", "ascending"), ("doc_id", "ascending")])
+        order = np.lexsort((table.column("doc_id").to_numpy(), table.column("turn").to_numpy())).tolist()
         labels = table.column("toxic").to_pylist()
-        texts = [np.append(row.values.to_numpy(), PLACES) for row in table.column("places")]
-        # only word beginnings, which come last, have values other than 1
-        amounts = [np.concatenate([np.ones(len(text) - 1 - len(row), np.float32), row.values.to_numpy(), np.ones(1, np.float32)])
-                   for text, row in zip(texts, table.column("amounts"))]
+        # views of the table, so that its texts are in memory once
+        texts, heads = [[row.values.to_numpy() for row in table.column(name)] for name in ("places", "amounts")]
         pull, squares = np.zeros(PLACES + 1), np.zeros(PLACES + 1)
         penalty = np.full(PLACES + 1, l1)
         penalty[-1] = 0.0  # the weight of every text
@@ -96,9 +94,12 @@ def _fit(epochs: int, rate: float, l1: float, l2: float):
             return -shrunk / ((1 + np.sqrt(squares[at])) / rate + l2)
 
         for _ in range(epochs):
-            for at, amount, label in zip(texts, amounts, labels):
+            for i in order:
+                at = np.append(texts[i], PLACES)
+                amount = np.ones(len(at))
+                amount[len(at) - 1 - len(heads[i]):-1] = heads[i]  # word beginnings come last
                 weight = weights(at)
-                slope = (1 / (1 + np.exp(-np.clip(weight @ amount, -30, 30))) - label) * amount
+                slope = (1 / (1 + np.exp(-np.clip(weight @ amount, -30, 30))) - labels[i]) * amount
                 grown = squares[at] + slope * slope
                 pull[at] += slope - (np.sqrt(grown) - np.sqrt(squares[at])) / rate * weight
                 squares[at] = grown
