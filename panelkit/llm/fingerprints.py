@@ -4,7 +4,8 @@ Terms that most documents share say little, and rare ones are often misspelt, so
 only those within a band of inverse document frequency count.  A text's distinct
 terms in the band are sorted and hashed, once all of them and once for each of
 several random subsets of the lexicon.  A small edit leaves most subsets as they
-were, and documents meet wherever one hash is equal.
+were, and documents meet wherever one hash is equal.  The subsets range from half of
+the lexicon to about one term, so that a large edit of a long text leaves some as well.
 """
 
 from __future__ import annotations
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelkit.session import materialize
 
-#: Random subsets of the lexicon.  Each third one keeps half as many terms as those before.
-SUBSETS = 24
+#: Random subsets of each size.  The sizes are halves, quarters and so on, down to about one term.
+SUBSETS = 3
 #: Lexicon entries (12 bytes each) up to which every executor gets a copy.
 BROADCAST_TERMS = 4_000_000
 
@@ -56,7 +57,8 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
     rows = docs.select(*others, F.xxhash64(F.coalesce("text", F.lit(""))).alias("__text"), F.explode(words).alias("__word"))
     known = lexicon.select(F.col("term").alias("__term")).union(
         lexicon.sparkSession.range(1).select(F.xxhash64(F.lit(""))))
-    if lexicon.count() <= BROADCAST_TERMS:
+    terms = lexicon.count()
+    if terms <= BROADCAST_TERMS:
         known = F.broadcast(known)
     rows = rows.withColumn("__term", F.xxhash64("__word")).join(known, "__term")
     code = F.when(F.col("__word") != "", F.hash("__term"))
@@ -66,12 +68,13 @@ def fingerprints(docs: DataFrame, lexicon: DataFrame) -> DataFrame:
         return F.when(F.size(codes) > 0, F.lpad(F.hex(F.xxhash64(codes)), 16, "0")).otherwise("")
 
     def subset(k: int) -> Column:
-        share = 2 ** (1 + k // 3)
+        share = 2 ** (1 + k // SUBSETS)
         return F.filter("__set", lambda code: F.pmod(F.hash(code, F.lit(k)), F.lit(share)) == 0)
 
+    sizes = max(1, (terms - 1).bit_length())
     whole = F.when(F.size("__set") > 0, digest(F.col("__set"))).otherwise(F.lpad(F.hex("__text"), 16, "0"))
     return sets.select(*others, F.concat_ws(
-        "-", whole, *[F.substring(digest(subset(k)), 1, 8) for k in range(SUBSETS)]).alias("fingerprint"))
+        "-", whole, *[F.substring(digest(subset(k)), 1, 8) for k in range(SUBSETS * sizes)]).alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column) -> Column:

@@ -46,6 +46,17 @@ def test_fingerprints_tell_edits_from_other_texts(spark):
     assert near(1, 301) > 0.6 > 0.2 > near(1, 2)
 
 
+def test_large_edits_of_long_texts_leave_a_likeness(spark):
+    words = [[f"w{i}x{k}" for k in range(9000)] for i in range(10)]
+    lexicon = spark.createDataFrame([(w,) for text in words for w in text], "word string").select(
+        F.xxhash64("word").alias("term"), F.lit(1).alias("holders"))
+    rows = [(i, half, " ".join(text[half:half + 6000])) for i, text in enumerate(words) for half in (0, 3000)]
+    found = fingerprints(spark.createDataFrame(rows, "doc_id bigint, half int, text string"), lexicon)
+    pairs = found.groupBy("doc_id").pivot("half", [0, 3000]).agg(F.first("fingerprint"))
+    near = [r[0] for r in pairs.select(likeness(F.col("`0`"), F.col("`3000`"))).collect()]
+    assert sum(x > 0 for x in near) > 5
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert fingerprints(docs, build_lexicon(docs)).collect() == []
