@@ -18,6 +18,18 @@ from pyspark.sql import functions as F
 
 from panelkit.session import materialize
 
+#: A private key runs to the END line that matches its beginning, whatever stands between: header lines,
+#: escaped line breaks, quotes.  Without that line it is header lines and what can be part of a key's body.
+#: A run of 20 characters of base64 tells a key from code or prose that only names the two lines.
+_RUN = rb"[A-Za-z0-9+/]{20}"
+_INSIDE = rb"(?:[^-]|-(?!----))"
+_BREAK = rb"(?:\s|\\+[nr])"
+_HEADER = rb"[A-Za-z][A-Za-z0-9-]*+:[^\r\n\\]*+" + _BREAK + rb"++"
+_BODY = rb"(?:[A-Za-z0-9+/=\s]|\\+[nr/])"
+_PRIVATE = (rb"-----BEGIN ([A-Z0-9 ]{0,20})PRIVATE KEY( BLOCK)?+-----(?:"
+            rb"(?>" + _INSIDE + rb"*?" + _RUN + rb")" + _INSIDE + rb"*+-----END \1PRIVATE KEY(?(2) BLOCK)-----|"
+            + _BREAK + rb"*+(?:" + _HEADER + rb")*+(?>" + _BODY + rb"*?" + _RUN + rb")" + _BODY + rb"*+)")
+
 #: Kinds of credentials in order: the pattern, the group that holds the secret, its least length.
 PATTERNS = {
     "assign": (rb"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
@@ -26,7 +38,7 @@ PATTERNS = {
     "github": (rb"gh[opsur]_[A-Za-z0-9]+", 0, 40),
     "slack": (rb"xox[abeoprs]-[A-Za-z0-9-]+", 0, 20),
     "jwt": (rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 40),
-    "private": (rb"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]+", 0, 60),
+    "private": (_PRIVATE, 0, 60),
 }
 #: Owners from which on a candidate counts as a widely copied example.
 WIDELY = 5
@@ -53,7 +65,7 @@ def _spans(text: str, patterns: dict[str, tuple[re.Pattern, int, int]]) -> list[
     spans, at, characters = [], 0, 0
     for start, _, end, kind, secret in found:
         characters, at = characters + len(data[at:start].decode()), start  # every pattern begins and ends in ASCII
-        spans.append({"kind": kind, "start": characters, "end": characters + end - start,
+        spans.append({"kind": kind, "start": characters, "end": characters + len(data[start:end].decode()),
                       "digest": hashlib.sha256(secret).hexdigest()[:32], "plain": len(set(secret)) < LEAST_CHARACTERS})
     return spans
 
