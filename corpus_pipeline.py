@@ -27,15 +27,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The first document of each group that shares four fifths of its five-word shingles.
 
-    Documents without a ``doc_id`` or without words are in no group and stay.  Of rows
-    that repeat a ``doc_id``, one stays.
+    The first is the one with the smallest ``doc_id``, and one without an id comes last.
+    Documents without words are in no group and stay.  Rows are told apart by a stored
+    key of their own, so different texts stay where they repeat a ``doc_id``.
     """
-    groups = near_duplicate_groups(docs)
-    gone = groups.where("doc_id is not null and not kept").select("doc_id").distinct()
-    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(gone.union(repeated), "doc_id", "left_anti")
-    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.select(docs.columns).union(again.select(docs.columns))
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()), "pipeline-rows")
+    groups = near_duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("__row"), "component_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "__row")
+    first = (rows.select("__row", "doc_id").join(groups, "__row")
+             .groupBy("component_id").agg(F.min(order).alias("first")).select("first.__row"))
+    return rows.join(first, "__row", "left_semi").select(docs.columns)
 
 
 def mask_live_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
