@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelkit.session import materialize
 
-#: Characters in a pack, unless one conversation alone is longer.
+#: Characters in a pack, unless one conversation alone is longer or a shared beginning takes over half of them.
 PACK_CHARACTERS = 1 << 16
 
 
@@ -80,10 +80,16 @@ class _Pack:
         self.path: list[tuple[bytes, int]] = []
         self.size = 0
 
-    def add(self, conv_id: int | None, path: list[int], turns: list[dict]) -> None:
+    def shared(self, path: list[int]) -> tuple[int, int]:
+        """How many turns of the last conversation ``path`` begins with, and their characters."""
         shared = 0
         while shared < min(len(path), len(self.path)) and path[shared] == self.path[shared][0]:
             shared += 1
+        last = self.turns[self.path[shared - 1][1]] if shared else None
+        return shared, last["position"] + last["end"] - last["start"] if last else 0
+
+    def add(self, conv_id: int | None, path: list[int], turns: list[dict]) -> None:
+        shared, _ = self.shared(path)
         del self.path[shared:]
         for key, turn in zip(path[shared:], turns[shared:]):
             text, start, end = self.template.turn(turn["role"] or "", turn["text"] or "")
@@ -115,8 +121,11 @@ def _write(template: Template, trained: str, limit: int):
         for batch in batches:
             for row in zip(*(batch.column(c) for c in ("conv_id", "path", "turns"))):
                 conv_id, path, turns = (value.as_py() for value in row)
-                new = sum(len(t["text"] or "") for t in turns)
-                if pack.conversations and (pack.size + new > limit or len(pack.conversations) >= limit):
+                shared, again = pack.shared(path)
+                new = sum(len(t["text"] or "") for t in turns[shared:])
+                # a new pack repeats the shared beginning, so this one is filled until that is half of it at most
+                full = pack.size + new > max(limit, 2 * again)
+                if pack.conversations and (full or len(pack.conversations) >= limit):
                     yield pack.row()
                     pack = _Pack(template, trained)
                 pack.add(conv_id, path, turns)
@@ -141,7 +150,9 @@ def pack_conversations(rows: DataFrame, template: Template = Template(), trained
 
     Sorting by the hashes of their beginnings brings conversations into depth-first
     order.  A popular first turn is spread over many packs and stored once in each.
-    One conversation must fit in memory, a pack needs no more than that or ``limit``.
+    A pack has up to ``limit`` characters, unless one conversation alone is longer or a
+    shared beginning takes over half of them: then it has up to twice that beginning's.
+    That and one more conversation must fit in memory.
     """
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = rows.groupBy(F.col("conv_id").cast("bigint").alias("conv_id")).agg(

@@ -55,6 +55,15 @@ def test_shared_turns_are_stored_once(spark):
     assert read_conversations(pack_conversations(spark.createDataFrame([], SCHEMA))).collect() == []
 
 
+@pytest.mark.parametrize("length", [40_000, 65_000, 100_000])
+def test_long_shared_turns_are_not_repeated(spark, length):
+    """Made-up chats that begin with the same long turn."""
+    rows = [(i, t, "user", x, "") for i in range(20) for t, x in enumerate(["s" * length, f"{i:04}" * 250])]
+    packs = pack_conversations(spark.createDataFrame(rows, SCHEMA).coalesce(1)).coalesce(1).collect()
+    assert sum(len(pack.conversations) for pack in packs) == 20
+    assert sum(len(pack.text) for pack in packs) < 2 * (length + 20 * 1000)
+
+
 @given(st.text(alphabet="<|\\/s>[]INSTendé ", max_size=40))
 def test_escapes_are_reversible(text):
     template = Template()
