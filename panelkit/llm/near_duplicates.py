@@ -16,7 +16,7 @@ The steps, each a Spark job over all documents:
 4. Connected components of the confirmed links are the duplicate groups.
 
 A link of exactly the asked similarity is missed only if its sketches agree far
-less than they should, by 4.5 standard deviations or about once in 300,000.
+less than they should, at most once in 300,000 by the binomial distribution.
 """
 
 from __future__ import annotations
@@ -36,24 +36,29 @@ from panelkit.session import materialize
 
 #: Shingle hashes that a sketch retains.
 SKETCH = 64
+#: Of so many pairs of exactly the asked similarity, one may be missed.
+MISSED = 300_000
 #: Members of a candidate group compared in one block.
 BLOCK = 512
 #: Bits of the filter for the texts to compare, 16 MB in all.
 FILTER_BITS = 1 << 27
 
 
-def _margin(percent: int) -> float:
-    """How far the overlap of two sketches may fall below its mean, as a share of the sketch."""
-    share = percent / 100
-    return 4.5 * math.sqrt(share * (1 - share) / SKETCH)
+def _least(percent: int) -> int:
+    """How many hashes two sketches share at least, but for one in ``MISSED`` pairs of that similarity."""
+    share, below = percent / 100, 0.0
+    for shared in range(SKETCH + 1):
+        below += math.comb(SKETCH, shared) * share**shared * (1 - share)**(SKETCH - shared)
+        if below * MISSED > 1:
+            return shared
+    return SKETCH
 
 
 def _rarest(size: int, percent: int) -> int:
     """Among how many of its rarest retained hashes a set must meet any similar one."""
-    least = math.floor(SKETCH * (percent / 100 - _margin(percent)))
     if size * 100 <= SKETCH * percent:  # every similar set is retained whole as well
         return size - (size * percent + 99) // 100 + 1
-    return min(size, SKETCH) - least + 1
+    return min(size, SKETCH) - _least(percent) + 1
 
 
 def _signatures(words: int, retained: int | None = None):
@@ -97,7 +102,7 @@ def _estimates(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 def _compare(percent: int):
     """Links the members of one tile: each one marked ``pivot`` is held against all."""
-    least = percent / 100 - _margin(percent)
+    least = _least(percent) / SKETCH
 
     def run(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()

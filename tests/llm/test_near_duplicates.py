@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
@@ -72,6 +74,15 @@ def test_repeated_and_null_ids_and_empty_tables(spark):
     assert near_duplicate_groups(docs.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("percent", [50, 80, 85, 95])
+def test_pairs_of_the_asked_similarity_are_hardly_missed(percent):
+    size, share = near_duplicates.SKETCH, Fraction(percent, 100)
+    # the fewest shared hashes with which two sketches still meet in their rarest ones
+    least = size + 1 - near_duplicates._rarest(10**6, percent)
+    missed = sum(math.comb(size, k) * share**k * (1 - share)**(size - k) for k in range(least))
+    assert missed <= Fraction(1, 300_000)
+
+
 def test_components_of_chains_and_hubs(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     hub = [(7, i) for i in range(200, 260)] + [(3, 7), (3, 3), (None, 4)]
