@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.archives import read_captures, write_archives
 from panelkit.llm.byte_pairs import decode_ids, encode_text
+from panelkit.llm.filter_audit import audit_filters
 from panelkit.llm.licences import scan_licences
 from panelkit.llm.mixing import mix_sources
 from panelkit.llm.near_duplicates import near_duplicate_groups
 from panelkit.llm.neighbours import nearest_neighbours
+from panelkit.llm.packing import pack_documents
 from panelkit.llm.secret_scans import scan_secrets
 from panelkit.llm.toxicity import toxicity, train_toxicity
+from panelkit.llm.whitening import whiten
 from panelkit.session import materialize, work_dir
 from panelkit.sources.tables import table_path
 
@@ -111,3 +114,23 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity(F.col("text"), model).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4,096, with checksums of the ids."""
+    found = pack_documents(corpus_table(spark, root, "documents"))
+    return found.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five quality filters remove from each source, for every order of applying them."""
+    return audit_filters(corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, with the figures that certify them."""
+    found = whiten(corpus_table(spark, root, "embeddings"))
+    parts = F.arrays_zip("whitened", "explained")
+    return (found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(parts))
+            .select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained",
+                    "identity_error"))
