@@ -9,6 +9,7 @@ from panelkit import config
 from panelkit.functions.numeric import nan_to_null
 from panelkit.operators.harmonize import distinct_spellings, harmonize, name_map
 from panelkit.operators.observations import latest_observations
+from panelkit.session import materialize
 
 OBSERVATION_COLUMNS = [
     "report_id", "provider", "release", "country", "iso_code", "year",
@@ -63,6 +64,13 @@ def best_by_spelling(reports: DataFrame) -> DataFrame:
     return latest_observations(cells, keep_received_at=True).withColumnRenamed("country", "location")
 
 
+def winning_reports(reports: DataFrame, locations: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The winning delivery per cell with its rank, from one scan of the deliveries."""
+    best = materialize(best_by_spelling(reports), "observations")
+    names = name_map(distinct_spellings(best), locations, aliases)
+    return latest_observations(harmonize(best, names).where(F.col("via") != "none"), keep_received_at=True)
+
+
 def classify_reports(reports: DataFrame, locations: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every delivery with its harmonised ``country`` and its ``reason`` (NULL when accepted)."""
     names = name_map(distinct_spellings(reports), locations, aliases)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from panelkit import config
 from panelkit.operators import energy as energy_ops
 from panelkit.operators import checks, groups, indicators, ingest, metadata, observations
-from panelkit.operators.harmonize import distinct_spellings, harmonize, name_map, spelling_stats
+from panelkit.operators.harmonize import distinct_spellings, name_map, spelling_stats
 from panelkit.operators.shape import ordered_columns
 from panelkit.session import materialize
 from panelkit.sources.tables import RawTables
@@ -32,14 +32,25 @@ KEYS = [config.ENTITY, config.TIME]
 DENOMINATOR_COLUMNS = ["population", "gdp", "primary_energy_consumption"]
 
 
+def finished_panel(indicator_rows: DataFrame) -> DataFrame:
+    """The published panel: its documented columns in order, without rows that hold no value."""
+    panel = checks.drop_empty_rows(indicator_rows, [*config.MEASURES, *DENOMINATOR_COLUMNS])
+    return panel.select(*ordered_columns(config.PUBLISHED_COLUMNS))
+
+
 class PanelBuild:
-    """Stages of one panel build over the raw tables under ``root``."""
+    """Stages of one panel build over the raw tables under ``root``.
+
+    ``replaced`` gives DataFrames to use instead of stored tables.  ``observations``, in the
+    form of ``winning_reports``, spares the build from reading the emission deliveries.
+    """
 
-    def __init__(self, spark: SparkSession, root: str,
-                 energy_providers: list[str] | None = None):
+    def __init__(self, spark: SparkSession, root: str, energy_providers: list[str] | None = None,
+                 replaced: dict[str, DataFrame] | None = None, observations: DataFrame | None = None):
         self.spark = spark
-        self.tables = RawTables(spark, root)
+        self.tables = RawTables(spark, root, replaced)
         self.energy_providers = energy_providers or config.ENERGY_PROVIDERS
+        self.given_observations = observations
 
     # -- names and ingest ---------------------------------------------------
 
@@ -75,11 +86,11 @@ class PanelBuild:
 
     @cached_property
     def observations(self) -> DataFrame:
-        """The winning delivery per cell, from one scan of the deliveries."""
+        """The winning delivery per cell."""
+        if self.given_observations is not None:
+            return self.given_observations
         t = self.tables
-        best = materialize(ingest.best_by_spelling(t.emission_reports), "observations")
-        names = name_map(distinct_spellings(best), t.locations, t.name_aliases)
-        return observations.latest_observations(harmonize(best, names).where(F.col("via") != "none"))
+        return ingest.winning_reports(t.emission_reports, t.locations, t.name_aliases)
 
     @cached_property
     def merged(self) -> DataFrame:
@@ -188,9 +199,8 @@ class PanelBuild:
 
     @cached_property
     def published(self) -> DataFrame:
-        """The published panel: its documented columns in order, without rows that hold no value."""
-        panel = checks.drop_empty_rows(self.full_panel, [*config.MEASURES, *DENOMINATOR_COLUMNS])
-        return panel.select(*ordered_columns(config.PUBLISHED_COLUMNS))
+        """The published panel, see ``finished_panel``."""
+        return finished_panel(self.full_panel)
 
     # -- metadata -----------------------------------------------------------
 
@@ -201,6 +211,8 @@ class PanelBuild:
     @cached_property
     def latest_year_value(self) -> int | None:
         """Greatest year of the merged panel, from the years of each usable spelling."""
+        if self.given_observations is not None:
+            return self.given_observations.agg(F.max(config.TIME)).first()[0]
         t = self.tables
         years = name_map(spelling_stats(ingest.with_usable_value(t.emission_reports)), t.locations, t.name_aliases)
         return years.where(F.col("via") != "none").agg(F.max("last_year").alias("year")).first()["year"]

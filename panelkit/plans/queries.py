@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import config
-from panelkit.operators import checks, energy, groups, indicators, metadata, observations, reports
+from panelkit.operators import checks, energy, groups, history, indicators, metadata, observations, reports
 from panelkit.operators.harmonize import name_map, spelling_stats
 from panelkit.operators.shape import distinct_entities as _distinct_entities
 from panelkit.operators.shape import entity_slice, first_attribute, latest_year as _latest_year, ordered_columns
+from panelkit.operators.suggestions import suggest_names
 from panelkit.plans import release as rel
 from panelkit.plans.build import KEYS, PanelBuild
+from panelkit.plans.refresh import refresh
 from panelkit.session import run_id, work_dir
 from panelkit.sources import files
 from panelkit.sources.catalog import column_summary, latest_version, scan_with_metadata
@@ -66,6 +68,16 @@ def unmapped_location_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def suggested_location_names(spark: SparkSession, tables_dir: str, names: DataFrame | None = None) -> DataFrame:
+    """Canonical names that unmatched spellings may stand for, so that new aliases can rescue their rows.
+
+    ``names`` (``provider, name``) replaces the spellings that ``unmapped_location_names`` finds.
+    """
+    t = PanelBuild(spark, tables_dir).tables
+    names = unmapped_location_names(spark, tables_dir) if names is None else names
+    return suggest_names(names, t.locations, t.name_aliases)
+
+
 def ingest_emission_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Ingest deliveries: accepted rows to the observation input table, rejects to quarantine.
 
@@ -100,6 +112,11 @@ def observations_as_of(spark: SparkSession, tables_dir: str, moment: str = DEFAU
     return observations.observations_as_of(b.accepted, _ts(moment))
 
 
+def observation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each value of an observation was the authoritative one."""
+    return history.observation_history(PanelBuild(spark, tables_dir).accepted)
+
+
 def release_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each cell's value changed from one provider release to the next."""
     return observations.release_revisions(PanelBuild(spark, tables_dir).accepted)
@@ -560,11 +577,20 @@ def release_inputs(b: PanelBuild, table_name: str | None = None) -> tuple[DataFr
 
 
 def publish_release(spark: SparkSession, tables_dir: str, out: str | None = None,
-                    table_name: str | None = None) -> DataFrame:
-    """Gate the finished panel on its codebook, then write the whole release."""
-    b = PanelBuild(spark, tables_dir)
+                    table_name: str | None = None, reports: DataFrame | None = None) -> DataFrame:
+    """Gate the finished panel on its codebook, then write the whole release.
+
+    ``reports`` replaces the stored emission deliveries, for example by those received
+    up to some moment.
+    """
+    b = PanelBuild(spark, tables_dir, replaced=None if reports is None else {"emission_reports": reports})
     panel, codebook = release_inputs(b, table_name)
-    return rel.publish(panel, codebook, _out(spark, out, "releases"))
+    return rel.publish(panel, codebook, _out(spark, out, "releases"), b.observations)
+
+
+def refresh_release(spark: SparkSession, tables_dir: str, release_root: str) -> DataFrame:
+    """Apply the deliveries received since the current release to it, and count the changed years of each country."""
+    return refresh(spark, tables_dir, release_root)
 
 
 def validate_release(spark: SparkSession, tables_dir: str, release_root: str | None = None) -> DataFrame:

@@ -42,14 +42,21 @@ def with_column_metadata(df: DataFrame, codebook: DataFrame) -> DataFrame:
     return df
 
 
-def publish(panel: DataFrame, codebook: DataFrame, root: str) -> DataFrame:
+def observations_path(release: str) -> str:
+    """Where the observations that a release was built from are kept, beside all releases."""
+    root, name = release.rsplit("/", 1)
+    return f"{root}/_observations/{name}"
+
+
+def publish(panel: DataFrame, codebook: DataFrame, root: str, observations: DataFrame | None = None) -> DataFrame:
     """Write ``panel`` and its ``codebook`` as one release under ``root``.
 
     The panel is written to Parquet first; CSV and JSON are produced from that
     Parquet copy, so the panel is computed once and a lost executor only
     re-reads files.  Fails with ``CodebookMismatch`` before writing anything
-    when the codebook order differs from the data order.  Returns one row per
-    artifact with the number of records read back from it.
+    when the codebook order differs from the data order.  ``observations``, those
+    that the panel was built from, let later deliveries be applied to the release.
+    Returns one row per artifact with the number of records read back from it.
     """
     spark = panel.sparkSession
     columns = ordered_columns(panel.columns)
@@ -60,6 +67,8 @@ def publish(panel: DataFrame, codebook: DataFrame, root: str) -> DataFrame:
 
     release = run_id()
     base = f"{root.rstrip('/')}/{release}"
+    if observations is not None:
+        observations.write.parquet(observations_path(base))
     with_column_metadata(panel.select(*columns), codebook).write.parquet(f"{base}/data_parquet")
     stored = spark.read.parquet(f"{base}/data_parquet")
     files.write_panel_csv(stored, f"{base}/data_csv")

@@ -91,12 +91,13 @@ class RawTables:
 
     ``RawTables(spark, root).emission_reports`` reads the table on first use and
     returns the same DataFrame afterwards, so one job plan reuses one scan node.
+    ``replaced`` gives DataFrames to use instead of stored tables, by name.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, replaced: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._cache: dict[str, DataFrame] = {}
+        self._cache: dict[str, DataFrame] = dict(replaced or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
