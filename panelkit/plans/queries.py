@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import config
-from panelkit.operators import checks, energy, groups, history, indicators, metadata, observations, reports
+from panelkit.operators import balance, checks, energy, groups, history, indicators, metadata, observations, reports
 from panelkit.operators.harmonize import name_map, spelling_stats
 from panelkit.operators.shape import distinct_entities as _distinct_entities
 from panelkit.operators.shape import entity_slice, first_attribute, latest_year as _latest_year, ordered_columns
@@ -252,6 +252,17 @@ def regional_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
         (F.col("reported") - F.col("computed")).alias("difference"))
 
 
+def balanced_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Locations' emissions, adjusted as little as possible to add up to the totals that providers report."""
+    b = PanelBuild(spark, tables_dir)
+    return balance.balance_totals(b.folded, b.leaves(b.folded), b.tables.group_members, config.NON_NEGATIVE)
+
+
+def conflicting_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years and columns whose reported totals contradict each other or their members."""
+    return balance.conflicting_totals(balanced_totals(spark, tables_dir))
+
+
 def unassigned_emitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leaf locations with CO2 that belong to no continent or no income group."""
     b = PanelBuild(spark, tables_dir)
