@@ -16,8 +16,10 @@ import re
 import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from datetime import datetime, timezone
 from functools import lru_cache
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -44,25 +46,43 @@ def url_key(url: Column) -> Column:
     return F.when(url.rlike(parts), F.concat(host, F.lit(")"), F.regexp_extract(url, parts, 2))).otherwise(url)
 
 
+def store_address(folder: str) -> str:
+    """A folder as Spark names it, in the form that Arrow's file systems know."""
+    return re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", folder))
+
+
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+    return fs.FileSystem.from_uri(store_address(folder))
+
 
+def _address(url: str | None) -> str:
+    """A URL in ASCII, percent-encoded where a header or an address can't hold a character."""
+    return quote(url, safe="%:/?#[]@!$&'()*+,;=~") if url else "about:blank"
 
-def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit has the headers of the response, but not its payload."""
+
+def _record(page_id: int | None, url: str | None, payload: bytes, date: str, refers_to: int | None = None,
+            original: str | None = None) -> bytes:
+    """One WARC record; a revisit has the headers of the response, but not its payload.
+
+    ``original`` is the URL of the response that a revisit ``refers_to``.  The page ids stand in
+    fields of their own, since a record's id must be unique and pages may be repeated.
+    """
     response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = response if refers_to is not None else response + payload
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{page_id}>",
-        f"WARC-Target-URI: {json.dumps(url)[1:-1] if url else ''}",
+        f"WARC-Record-ID: <urn:uuid:{uuid.uuid4()}>",
+        f"WARC-Date: {date}",
+        f"WARC-Target-URI: {_address(url)}",
+        f"Page-ID: {page_id}",
         f"WARC-Payload-Digest: sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}",
         "Content-Type: application/http; msgtype=response",
         f"Content-Length: {len(block)}",
     ]
     if refers_to is not None:
-        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
+        lines += [f"WARC-Refers-To-Target-URI: {_address(original)}", f"WARC-Refers-To-Date: {date}",
+                  f"Refers-To-Page-ID: {refers_to}",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -71,25 +91,25 @@ def _parse(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     response, _, payload = rest[:int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    refers_to = fields.get("WARC-Refers-To")
+    refers_to = fields.get("Refers-To-Page-ID")
     return {
         "record_type": fields["WARC-Type"], "payload": payload if refers_to is None else None,
         "payload_bytes": int(response.rpartition(b" ")[2]),
         "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "refers_to": refers_to and int(refers_to[len("<urn:page:"):-1]),
+        "refers_to": refers_to and int(refers_to),
     }
 
 
-def _write_records(folder: str):
+def _write_records(folder: str, date: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
         name, file, offset = f"pages-{uuid.uuid4().hex}.warc.gz", None, 0
         for batch in batches:
             file = file or store.open_output_stream(f"{path}/{name}", compression=None)
             offsets, lengths = [], []
-            for page_id, url, html, refers_to in zip(*(batch.column(c).to_pylist() for c in (
-                    "page_id", "url", "html", "refers_to"))):
-                data = gzip.compress(_record(page_id, url, (html or "").encode(), refers_to), 3, mtime=0)
+            for page_id, url, html, *response in zip(*(batch.column(c).to_pylist() for c in (
+                    "page_id", "url", "html", "refers_to", "original"))):
+                data = gzip.compress(_record(page_id, url, (html or "").encode(), date, *response), 3, mtime=0)
                 file.write(data)
                 offsets.append(offset)
                 lengths.append(len(data))
@@ -151,15 +171,16 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     """
     store, path = _store(folder)
     store.create_dir(path, recursive=True)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit(""))
     pages = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html",
                          url_key(F.col("url")).alias("key"), F.sha1(html).alias("digest"))
     repeated = (pages.where(F.octet_length(html) >= least_bytes).groupBy("digest")
-                .agg(F.max("page_id").alias("newest"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
+                .agg(F.max("page_id").alias("newest"), F.max_by("url", "page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages"))
     older = F.when(F.col("page_id") < F.col("newest"), F.col("newest"))
     captures = materialize(
-        pages.join(repeated, "digest", "left").select("key", "page_id", "url", "html", older.alias("refers_to"))
-        .mapInArrow(_write_records(folder), _CAPTURES), "archives")
+        pages.join(repeated, "digest", "left").select("key", "page_id", "url", "html", older.alias("refers_to"), "original")
+        .mapInArrow(_write_records(folder, date), _CAPTURES), "archives")
     return materialize(
         captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
         .mapInArrow(_write_index(folder), _DIRECTORY), "archives")

@@ -64,5 +64,5 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, pow
             .select("row", "key", copies.alias("copies")).where("copies > 0")
             .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("number"))
             .withColumn("place", F.xxhash64("key", "number", F.lit(seed))))
-    return (rows.repartition("place").sortWithinPartitions("place")
-            .select("row.*", "number").drop("copy").withColumnRenamed("number", "copy"))
+    kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() != "copy"]
+    return rows.repartition("place").sortWithinPartitions("place").select(*kept, F.col("number").alias("copy"))

@@ -6,12 +6,13 @@ import base64
 import gzip
 import hashlib
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from panelkit.llm import archives
-from panelkit.llm.archives import read_captures, url_key, write_archives
+from panelkit.llm.archives import read_captures, store_address, url_key, write_archives
 
 SCHEMA = "page_id bigint, url string, html string, digest string"
 
@@ -61,3 +62,30 @@ def test_url_keys(spark):
             "mailto:a@b": "mailto:a@b", "": ""}
     rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_key(F.col("url")).alias("key"))
     assert {r.url: r.key for r in rows.collect()} == urls
+
+
+def test_records_have_the_fields_that_the_format_requires(spark, scratch):
+    rows = [(1, 'http://a.b/é?x="1"&y=%20', "<p>same</p>", ""), (2, "http://c.d/", "<p>same</p>", ""), (2, "http://c.d/", "<p>same</p>", "")]
+    write_archives(spark.createDataFrame(rows, SCHEMA), f"{scratch}/new")
+    data = b"".join(gzip.open(f"{scratch}/new/{n}").read() for n in os.listdir(f"{scratch}/new") if n.endswith(".warc.gz"))
+    records = []
+    while data:
+        head, _, rest = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode("ascii").split("\r\n")
+        assert version == "WARC/1.1"
+        records.append(dict(line.split(": ", 1) for line in lines))
+        length = int(records[-1]["Content-Length"])
+        assert rest[length:length + 4] == b"\r\n\r\n"
+        data = rest[length + 4:]
+    assert len({r["WARC-Record-ID"] for r in records}) == 3
+    for record in records:
+        datetime.strptime(record["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ")
+    revisit = next(r for r in records if r["WARC-Type"] == "revisit")
+    assert revisit["WARC-Target-URI"] == "http://a.b/%C3%A9?x=%221%22&y=%20"
+    assert revisit["WARC-Refers-To-Target-URI"] == "http://c.d/"
+
+
+def test_folders_of_any_scheme_that_spark_uses():
+    assert store_address("s3a://bucket/a b/c") == "s3://bucket/a b/c"
+    assert store_address("file:///tmp/x") == store_address("file:/tmp/x") == store_address("/tmp/x") == "/tmp/x"
+    assert store_address("hdfs://name:9000/x") == "hdfs://name:9000/x"

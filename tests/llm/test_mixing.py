@@ -48,3 +48,13 @@ def test_high_rates_unnamed_sources_and_nulls(spark):
     equal = Counter(r.source for r in mix_sources(docs, power=0.0).collect())
     assert all(abs(equal[s] - 1000) < 250 for s in ("rare", None, "much"))
     assert mix_sources(docs.limit(0)).collect() == []
+
+
+def test_other_columns_keep_their_names_and_values(spark):
+    rows = [(i, "text", "a", i + 1, i + 2, i + 3, i + 4) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string, number int, copy int, row int, key int")
+    found = mix_sources(docs, epochs=3.0)
+    assert found.columns == ["doc_id", "text", "source", "number", "row", "key", "copy"]
+    mixed = found.collect()
+    assert mixed and all((r.number, r.row, r.key) == (r.doc_id + 1, r.doc_id + 3, r.doc_id + 4) for r in mixed)
+    assert min(r["copy"] for r in mixed) == 1
