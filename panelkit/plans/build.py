@@ -187,6 +187,11 @@ class PanelBuild:
                            F.col("population").cast("long").alias("population"), "gdp",
                            "primary_energy_consumption")
 
+    @cached_property
+    def emission_base(self) -> DataFrame:
+        """The group-totals panel plus ``co2_including_luc``: all that indicators of emissions alone need."""
+        return indicators.with_co2_including_luc(self.group_totals)
+
     def indicator_base(self, reuse: bool = False) -> DataFrame:
         """The denominated panel plus ``co2_including_luc``; materialised when ``reuse``."""
         df = indicators.with_co2_including_luc(self.denominated)

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from panelkit import config
 from panelkit.operators import balance, checks, energy, groups, history, indicators, metadata, observations, reports
 from panelkit.operators.harmonize import name_map, spelling_stats
+from panelkit.operators.quantiles import span_quantiles, yearly_summaries
 from panelkit.operators.shape import distinct_entities as _distinct_entities
 from panelkit.operators.shape import entity_slice, first_attribute, latest_year as _latest_year, ordered_columns
 from panelkit.operators.suggestions import suggest_names
+from panelkit.operators.trends import trend_periods
 from panelkit.plans import release as rel
 from panelkit.plans.build import KEYS, PanelBuild
 from panelkit.plans.refresh import refresh
-from panelkit.session import run_id, work_dir
+from panelkit.session import materialize, run_id, work_dir
 from panelkit.sources import files
 from panelkit.sources.catalog import column_summary, latest_version, scan_with_metadata
 from panelkit.sources.store import ObservationStore, write_release_commit
@@ -298,14 +300,16 @@ def empty_panel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.empty_rows(panel, values).select(*KEYS)
 
 
-def _derived(spark: SparkSession, tables_dir: str, columns: dict) -> DataFrame:
-    base = PanelBuild(spark, tables_dir).indicator_base()
+def _derived(spark: SparkSession, tables_dir: str, columns: dict, emissions_only: bool = False) -> DataFrame:
+    """Indicators by name; ``emissions_only`` leaves population, GDP and energy unread."""
+    b = PanelBuild(spark, tables_dir)
+    base = b.emission_base if emissions_only else b.indicator_base()
     return base.select(*KEYS, *[c.alias(n) for n, c in columns.items()])
 
 
 def co2_including_luc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Annual CO2 including land-use change."""
-    return PanelBuild(spark, tables_dir).indicator_base().select(*KEYS, "co2_including_luc")
+    return PanelBuild(spark, tables_dir).emission_base.select(*KEYS, "co2_including_luc")
 
 
 def per_capita_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,34 +329,34 @@ def per_unit_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trade_co2(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net CO2 embedded in trade (consumption minus production)."""
-    return _derived(spark, tables_dir, {"trade_co2": indicators.trade_columns()["trade_co2"]})
+    return _derived(spark, tables_dir, {"trade_co2": indicators.trade_columns()["trade_co2"]}, True)
 
 
 def trade_co2_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Net CO2 embedded in trade as a percentage of production emissions."""
-    return _derived(spark, tables_dir, {"trade_co2_share": indicators.trade_columns()["trade_co2_share"]})
+    return _derived(spark, tables_dir, {"trade_co2_share": indicators.trade_columns()["trade_co2_share"]}, True)
 
 
 def co2_growth_abs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-on-year absolute change of CO2, with and without land-use change."""
     g = indicators.growth_columns()
-    return _derived(spark, tables_dir, {k: v for k, v in g.items() if k.endswith("_abs")})
+    return _derived(spark, tables_dir, {k: v for k, v in g.items() if k.endswith("_abs")}, True)
 
 
 def co2_growth_prct(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-on-year percentage change of CO2, with and without land-use change."""
     g = indicators.growth_columns()
-    return _derived(spark, tables_dir, {k: v for k, v in g.items() if k.endswith("_prct")})
+    return _derived(spark, tables_dir, {k: v for k, v in g.items() if k.endswith("_prct")}, True)
 
 
 def cumulative_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals of CO2 by source."""
-    return _derived(spark, tables_dir, indicators.cumulative_columns())
+    return _derived(spark, tables_dir, indicators.cumulative_columns(), True)
 
 
 def _shares(spark: SparkSession, tables_dir: str, shares: dict[str, str],
             cumulative: bool = False) -> DataFrame:
-    base = PanelBuild(spark, tables_dir).indicator_base(reuse=True)
+    base = materialize(PanelBuild(spark, tables_dir).emission_base)
     if cumulative:
         base = indicators.add_columns(base, indicators.cumulative_columns())
     world = indicators.world_of(base, sorted(set(shares.values())))
@@ -390,6 +394,26 @@ def peak_emissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.peak_emissions(PanelBuild(spark, tables_dir).group_totals)
 
 
+def trend_breaks(spark: SparkSession, tables_dir: str, penalty: float = 0.2, shortest: int = 5) -> DataFrame:
+    """The periods of steady growth of each location's CO2, and how far its level jumps between them."""
+    return trend_periods(PanelBuild(spark, tables_dir).group_totals, "co2", penalty, shortest)
+
+
+#: Every decade, and all years as a whole.
+DEFAULT_SPANS = [*[(year, year + 9) for year in range(1750, 2030, 10)], (1750, 2023)]
+
+
+def indicator_quantiles(spark: SparkSession, tables_dir: str, spans: list[tuple[int, int]] | None = None) -> DataFrame:
+    """How per-capita indicators spread over countries in any span of years, from stored yearly summaries."""
+    b = PanelBuild(spark, tables_dir)
+    countries = b.tables.locations.where(F.col("kind").isin(config.COUNTRY_KINDS)).select(
+        F.col("name").alias(config.ENTITY))
+    columns = indicators.per_capita_columns()
+    rows = b.indicator_base().join(countries, config.ENTITY, "left_semi").select(
+        config.TIME, *[c.alias(n) for n, c in columns.items()])
+    return span_quantiles(materialize(yearly_summaries(rows, list(columns)), "summaries"), spans or DEFAULT_SPANS)
+
+
 def build_emissions_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published panel: 79 columns, empty rows removed, pinned columns first."""
     full = PanelBuild(spark, tables_dir).full_panel.drop("is_aggregate")
