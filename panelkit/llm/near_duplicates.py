@@ -9,10 +9,12 @@ The steps, each a Spark job over all documents:
    Two similar sketches share so many hashes that they must meet within the
    rarest few of either, so only those lists make candidates, and passages that
    many documents quote do not.
-3. Classes that meet in a list form candidate groups.  Within these, the sketch
-   of the union of two texts estimates their similarity, and the full sets of the
-   pairs that stay confirm it.  Large groups are compared in blocks: first all
-   with a few pivots, then the members that no pivot reached with the rest.
+3. Pairs that meet in a list are candidates if the sketch of the union of both texts
+   estimates them as similar.  Lists of more than ``SHORT`` classes, as large families of
+   near copies make them, aren't paired out; their members are candidates of one another.
+   Candidates form groups, in which the full sets confirm the links.  Large groups are
+   compared in blocks: first all with a few pivots, then the members that no pivot
+   reached with the rest.
 4. Connected components of the confirmed links are the duplicate groups.
 
 A link of exactly the asked similarity is missed only if its sketches agree far
@@ -27,6 +29,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ SKETCH = 64
 MISSED = 300_000
 #: Members of a candidate group compared in one block.
 BLOCK = 512
+#: Longest inverted list whose members are paired with one another.
+SHORT = 64
 #: Bits of the filter for the texts to compare, 16 MB in all.
 FILTER_BITS = 1 << 27
 
@@ -100,6 +105,39 @@ def _estimates(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (again & (distinct <= SKETCH)).sum(axis=1) / kept
 
 
+def _sketches(hashes: pa.ListArray) -> np.ndarray:
+    """The retained hashes of each row, filled up with the largest value."""
+    sizes = pc.list_value_length(hashes).to_numpy(zero_copy_only=False)
+    found = np.full((len(hashes), SKETCH), 2**64 - 1, dtype=np.uint64)
+    found[np.arange(SKETCH) < sizes[:, None]] = hashes.flatten().to_numpy().view(np.uint64)
+    return found
+
+
+def _similar_sketches(percent: int):
+    """Keeps the pairs ``a, b`` whose sketches ``one, other`` agree as those of similar sets do."""
+    least = _least(percent) / SKETCH
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = _estimates(_sketches(batch.column("one")), _sketches(batch.column("other"))) >= least
+            yield batch.select(["a", "b"]).filter(pa.array(near))
+    return run
+
+
+def _listed_pairs(lists: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Candidate pairs of the inverted lists, enough to connect all similar classes that meet in one."""
+    heads = lists.groupBy("value").agg(F.min("id").alias("head"), F.count("*").alias("size")).where("size > 1")
+    lists = lists.join(heads, "value")
+    long = lists.where(F.col("size") > SHORT).select(F.col("id").alias("a"), F.col("head").alias("b"))
+    short = lists.where(F.col("size") <= SHORT).groupBy("value").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    pairs = (short.select("ids", F.posexplode("ids").alias("place", "a"))
+             .select("a", F.explode(F.slice("ids", F.col("place") + 2, F.lit(SHORT))).alias("b")).distinct())
+    sketches = classes.select("id", "hashes")
+    pairs = (pairs.join(sketches.select(F.col("id").alias("a"), F.col("hashes").alias("one")), "a")
+             .join(sketches.select(F.col("id").alias("b"), F.col("hashes").alias("other")), "b"))
+    return pairs.select("a", "b", "one", "other").mapInArrow(_similar_sketches(percent), "a bigint, b bigint").union(long)
+
+
 def _compare(percent: int):
     """Links the members of one tile: each one marked ``pivot`` is held against all."""
     least = _least(percent) / SKETCH
@@ -159,9 +197,7 @@ def _candidate_groups(classes: DataFrame, percent: int) -> DataFrame:
     lists = (shared.withColumn("left", (allowed - alone).cast("int")).where("left > 0")
              .select("id", F.explode(F.slice("shared", F.lit(1), F.col("left"))).alias("at"))
              .select("id", F.col("at.value").alias("value")))
-    lists = materialize(lists, "near-duplicates")
-    heads = lists.groupBy("value").agg(F.min("id").alias("head"))
-    groups = connected_components(lists.join(heads, "value").select(F.col("id").alias("a"), F.col("head").alias("b")))
+    groups = connected_components(_listed_pairs(materialize(lists, "near-duplicates"), classes, percent))
     return groups.select(F.col("node").alias("id"), F.col("component").alias("group"))
 
 

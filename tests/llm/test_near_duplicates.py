@@ -11,6 +11,7 @@ import pytest
 
 from panelkit.llm import near_duplicates
 from panelkit.llm.components import connected_components
+from panelkit.llm import near_duplicates
 from panelkit.llm.near_duplicates import near_duplicate_groups
 
 
@@ -89,3 +90,15 @@ def test_components_of_chains_and_hubs(spark):
     found = connected_components(spark.createDataFrame(chain + hub, "a bigint, b bigint")).collect()
     assert {r.node: r.component for r in found} == (
         {i: 100 for i in range(100, 161)} | {i: 3 for i in [3, 7, *range(200, 260)]})
+
+
+def test_stock_phrases_do_not_chain_unrelated_texts_into_groups(spark):
+    # made-up short texts: own words and a few phrases that 20 others use as well
+    choose = random.Random(12)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(8)) for i in range(300)]
+    rows = [(i, " ".join([*choose.sample(phrases, 3), *(f"own{i}x{k}" for k in range(6))])) for i in range(2000)]
+    docs = spark.createDataFrame([*rows, (5000, rows[0][1] + " more")], "doc_id bigint, text string")
+    found = docs.mapInArrow(near_duplicates._signatures(5, near_duplicates.SKETCH),
+                            "id bigint, n_shingles bigint, key_a bigint, key_b bigint, hashes array<bigint>")
+    groups = near_duplicates._candidate_groups(found, 80).collect()
+    assert {r.id for r in groups} == {0, 5000}
