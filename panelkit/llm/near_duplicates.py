@@ -41,7 +41,7 @@ from panelkit.session import materialize
 SKETCH = 64
 #: Of so many pairs of exactly the asked similarity, one may be missed.
 MISSED = 300_000
-#: Members of a candidate group compared in one block.
+#: Members of a candidate group, or pairs of sketches, compared in one block.
 BLOCK = 512
 #: Longest inverted list whose members are paired with one another.
 SHORT = 64
@@ -118,9 +118,11 @@ def _similar_sketches(percent: int):
     least = _least(percent) / SKETCH
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = _estimates(_sketches(batch.column("one")), _sketches(batch.column("other"))) >= least
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+        for whole in batches:
+            for start in range(0, len(whole), BLOCK):
+                batch = whole.slice(start, BLOCK)
+                near = _estimates(_sketches(batch.column("one")), _sketches(batch.column("other"))) >= least
+                yield batch.select(["a", "b"]).filter(pa.array(near))
     return run
 
 
