@@ -64,6 +64,14 @@ WORLD = "World"
 # Primary-energy providers, in order of precedence.
 ENERGY_PROVIDERS = ["Energy Review Board", "Intl Energy Office"]
 
+# The measures that a complete release of each emission provider holds.
+EXPECTED_MEASURES = {
+    "Carbon Ledger Project": ["coal", "oil", "gas", "cement", "flaring", "other_industry", "land_use_change",
+                              "consumption", "fossil_total"],
+    "Sector Inventory Lab": ["methane", "nitrous_oxide", "total_ghg", "total_ghg_excl_lucf"],
+    "Warming Attribution Group": ["temp_co2", "temp_ch4", "temp_n2o", "temp_ghg"],
+}
+
 # Characters trimmed from both ends of a raw location name; the no-break
 # space is also turned into a plain space inside the name.
 NAME_TRIM = " \t\u00a0"

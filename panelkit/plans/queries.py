@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.operators import balance, checks, energy, groups, history, indicators, metadata, observations, reports
+from panelkit.operators import copies, gaps, units
 from panelkit.operators.harmonize import name_map, spelling_stats
 from panelkit.operators.quantiles import span_quantiles, yearly_summaries
 from panelkit.operators.shape import distinct_entities as _distinct_entities
@@ -24,9 +25,11 @@ from panelkit.plans.build import KEYS, PanelBuild
 from panelkit.plans.refresh import refresh
 from panelkit.session import materialize, run_id, work_dir
 from panelkit.sources import files
-from panelkit.sources.catalog import column_summary, latest_version, scan_with_metadata
+from panelkit.sources.catalog import (
+    column_summary, documented_table, latest_version, moved_below, picked_path, scan_with_metadata)
 from panelkit.sources.store import ObservationStore, write_release_commit
 from panelkit.sources.tables import read_table
+from panelkit.streaming import completeness
 from panelkit.streaming import lateness as lateness_stream
 from panelkit.streaming import observations as observation_stream
 
@@ -399,6 +402,45 @@ def trend_breaks(spark: SparkSession, tables_dir: str, penalty: float = 0.2, sho
     return trend_periods(PanelBuild(spark, tables_dir).group_totals, "co2", penalty, shortest)
 
 
+def country_series(spark: SparkSession, tables_dir: str, column: str = "co2") -> DataFrame:
+    """``country, year, value`` of one merged column above zero, for countries and territories."""
+    b = PanelBuild(spark, tables_dir)
+    countries = b.tables.locations.where(F.col("kind").isin(config.COUNTRY_KINDS)).select(F.col("name").alias(config.ENTITY))
+    return b.merged.where(F.col(column) > 0).join(countries, config.ENTITY, "left_semi").select(
+        *KEYS, F.col(column).alias("value"))
+
+
+def copied_series(spark: SparkSession, tables_dir: str, series: DataFrame | None = None) -> DataFrame:
+    """Countries whose CO2 series are scaled copies of each other, as when one was imputed from the other.
+
+    ``series`` (``country, year, value``) replaces the merged panel's.
+    """
+    return copies.copied_series(materialize(country_series(spark, tables_dir) if series is None else series, "series"))
+
+
+def emission_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``country, column, year, value`` of the merged emission columns that can't be negative."""
+    return PanelBuild(spark, tables_dir).merged.unpivot(KEYS, config.NON_NEGATIVE, "column", "value").select(
+        "country", "column", "year", "value")
+
+
+def estimated_gaps(spark: SparkSession, tables_dir: str, values: DataFrame | None = None) -> DataFrame:
+    """Estimates and their ranges for the missing years of every emission series.
+
+    ``values`` (``country, column, year, value``) replaces those of the merged panel.
+    """
+    return gaps.estimated_gaps(materialize(emission_values(spark, tables_dir) if values is None else values, "series"))
+
+
+def misstated_units(spark: SparkSession, tables_dir: str, reports: DataFrame | None = None) -> DataFrame:
+    """Observations that fit their series only after a conversion of units.
+
+    ``reports`` replaces the stored emission deliveries.
+    """
+    b = PanelBuild(spark, tables_dir, replaced=None if reports is None else {"emission_reports": reports})
+    return units.misstated_units(b.observations)
+
+
 #: Every decade, and all years as a whole.
 DEFAULT_SPANS = [*[(year, year + 9) for year in range(1750, 2030, 10)], (1750, 2023)]
 
@@ -628,6 +670,20 @@ def refresh_release(spark: SparkSession, tables_dir: str, release_root: str) ->
     return refresh(spark, tables_dir, release_root)
 
 
+def release_from_catalog(spark: SparkSession, catalog: DataFrame, dataset: tuple[str, str, str],
+                         store: str | None = None, out: str | None = None) -> DataFrame:
+    """Load the version of a dataset that the catalog selects, and publish its data and codebook in every format.
+
+    ``dataset`` is its name, namespace and channel.  ``store`` is a folder that holds a copy of the
+    catalog's files; without it they are read from their own paths.  Fails before anything is written if the catalog or the store lacks the dataset.
+    Returns the artifacts with the path that they were made from.
+    """
+    path = picked_path(catalog, dataset)
+    panel, codebook = documented_table(spark, path if store is None else moved_below(store, path))
+    report = rel.publish(panel, codebook.withColumn("table_name", F.lit(rel.PANEL_TABLE)), _out(spark, out, "releases"))
+    return report.select("artifact", F.lit(path).alias("path"), "row_count")
+
+
 def validate_release(spark: SparkSession, tables_dir: str, release_root: str | None = None) -> DataFrame:
     """Re-read the current release and count the violations of the five release checks.
 
@@ -667,3 +723,11 @@ def stream_quarantine(spark: SparkSession, tables_dir: str, files_per_batch: int
     work = work_dir(spark, "stream_quarantine")
     observation_stream.run_observation_stream(spark, tables_dir, tables_dir, work, EMISSION_FILES, files_per_batch)
     return observation_stream.read_quarantine(spark, f"{work}/quarantine")
+
+
+def stream_missing_measures(spark: SparkSession, tables_dir: str, days: int = 7,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Which releases still lacked measures some days after they began to arrive, as deliveries stream in."""
+    stream = observation_stream.delivery_stream(spark, tables_dir, EMISSION_FILES, files_per_batch)
+    work = work_dir(spark, "stream_missing_measures")
+    return completeness.missing_measures(completeness.run_arrival_stream(spark, stream, work), days)

@@ -51,3 +51,28 @@ def column_summary(data: DataFrame, metadata: dict[str, dict]) -> DataFrame:
         "position int, column string, description string, unit string, source string")
     counts = data.agg(*[F.count(c).alias(c) for c in data.columns]).unpivot([], data.columns, "column", "non_null")
     return columns.join(counts, "column").select(*columns.columns, "non_null")
+
+
+def picked_path(catalog: DataFrame, dataset: tuple[str, str, str]) -> str:
+    """The path of the entry that ``latest_version`` picks for one name, namespace and channel."""
+    wanted = catalog
+    for column, value in zip(CATALOG_KEY, dataset, strict=True):
+        wanted = wanted.where(F.col(column) == value)
+    entry = latest_version(wanted).first()
+    if entry is None:
+        raise LookupError(f"the catalog has no dataset {'/'.join(dataset)}")
+    return entry["path"]
+
+
+def moved_below(store: str, path: str) -> str:
+    """Where a catalog path, absolute or an address, lies in a copy of the catalog's files under ``store``."""
+    return f"{store.rstrip('/')}/{path.split('://')[-1].lstrip('/')}"
+
+
+def documented_table(spark, path: str) -> tuple[DataFrame, DataFrame]:
+    """A stored table and its codebook, made from the column metadata stored with it."""
+    data, metadata = scan_with_metadata(spark, path)
+    rows = [(i + 1, c, *[metadata[c].get(k) for k in ("description", "unit", "source")])
+            for i, c in enumerate(data.columns) if metadata[c]]
+    return data, spark.createDataFrame(
+        rows, "position int, column string, description string, unit string, source string")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelkit import config
@@ -119,3 +120,30 @@ def test_records_of_one_country(spark, sf0001):
     records = q.country_records(spark, sf0001, "World")
     assert len(records.columns) == 77 and "country" not in records.columns
     assert records.count() == PanelBuild(spark, sf0001).published.where("country = 'World'").count() > 0
+
+
+def test_the_picked_dataset_is_published(spark, scratch):
+    names = "path string, name string, namespace string, channel string, version string, tier int"
+    catalog = spark.createDataFrame([("https://files.example/old/panel", "panel", "energy", "main", "2023-01-15", 1),
+                                     ("https://files.example/new/panel", "panel", "energy", "main", "2024-01-15", 1),
+                                     ("/data/lost", "lost", "energy", "main", "latest", 0)], names)
+    panel = spark.createDataFrame([("Tavon", 2000, "TAV", 5, 9.0, 1.5), ("Tavon", 2001, "TAV", 6, None, float("nan")),
+                                   ("Pell", 2000, None, None, None, 2.0)],
+                                  "country string, year int, iso_code string, population bigint, gdp double, co2 double")
+    for column in panel.columns:
+        panel = panel.withMetadata(column, {"description": f"About {column}", "unit": "", "source": "made up"})
+    panel.write.parquet(f"{scratch}/store/files.example/new/panel")
+    panel.limit(0).write.parquet(f"{scratch}/store/files.example/old/panel")
+
+    def publish(name):
+        return q.release_from_catalog(spark, catalog, (name, "energy", "main"), f"{scratch}/store", f"{scratch}/out")
+
+    assert {(r.artifact, r.path, r.row_count) for r in publish("panel").collect()} == {
+        (artifact, "https://files.example/new/panel", count)
+        for artifact, count in (("data_csv", 3), ("data_json", 2), ("data_parquet", 3), ("codebook_csv", 6))}
+    first = current_release(spark, f"{scratch}/out")
+    with pytest.raises(LookupError):
+        publish("unknown")
+    with pytest.raises(AnalysisException):
+        publish("lost")
+    assert current_release(spark, f"{scratch}/out") == first

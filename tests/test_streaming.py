@@ -6,8 +6,9 @@ import os
 
 from panelkit.plans import queries as q
 from panelkit.sources.store import ObservationStore
-from panelkit.sources.tables import read_table
-from panelkit.streaming import lateness, observations
+from panelkit.sources.tables import SCHEMAS, read_table
+from panelkit.streaming import completeness, lateness, observations
+from tests.tables import report, ts
 
 
 def _land(spark, chunk, scratch, landing, i):
@@ -53,3 +54,34 @@ def test_streams_read_folder_tables(spark, sf0001, scratch):
         read_table(spark, sf0001, name).repartition(3).write.parquet(f"{scratch}/{name}.parquet")
     for stream in (q.stream_observations_latest, q.stream_release_lateness, q.stream_quarantine):
         assert sorted(map(tuple, stream(spark, scratch).collect())) == sorted(map(tuple, stream(spark, sf0001).collect()))
+
+
+def test_missing_measures_by_hand(spark):
+    def row(provider, release, measure, received):
+        return report(1, provider, release, "Tavon", 2000, measure, None, received=received)
+
+    rows = [row("lab", "r1", "oil", "2023-01-01 00:00:00"), row("lab", "r1", "gas", "2023-01-08 00:00:00"),
+            row("lab", "r2", "gas", "2023-02-01 00:00:00"), row("lab", "r2", "oil", "2023-02-08 00:00:01"),
+            row("lab", "r3", "other", "2023-03-01 00:00:00"), row("lab", "r3", "gas", "2023-03-02 00:00:00"),
+            row("lab", "r4", "gas", "2023-03-20 00:00:00"), row("else", "r1", "gas", "2023-03-26 23:59:59")]
+    deliveries = spark.createDataFrame(rows, SCHEMAS["emission_reports"])
+    parts = completeness.arrivals(deliveries.where("measure = 'gas'")).union(completeness.arrivals(deliveries))
+    found = completeness.missing_measures(parts, 7, {"lab": ["oil", "gas"]}).orderBy("release").collect()
+    # the seven days of r4 end a second after the last receipt
+    assert [tuple(r) for r in found] == [
+        ("lab", "r1", ts("2023-01-01 00:00:00"), ts("2023-01-08 00:00:00"), []),
+        ("lab", "r2", ts("2023-02-01 00:00:00"), ts("2023-02-08 00:00:01"), ["oil"]),
+        ("lab", "r3", ts("2023-03-01 00:00:00"), None, ["oil"])]
+
+
+def test_missing_measures_survive_restarts(spark, sf0001, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    reports = read_table(spark, sf0001, "emission_reports")
+    for i, chunk in enumerate(reports.randomSplit([1.0] * 3, seed=5)):
+        _land(spark, chunk, scratch, landing, i)
+        stream = observations.delivery_stream(spark, landing, "emission_reports*.parquet", 1)
+        stored = completeness.run_arrival_stream(spark, stream, f"{scratch}/work")
+    expected = completeness.missing_measures(completeness.arrivals(reports)).collect()
+    assert sorted(map(str, completeness.missing_measures(stored).collect())) == sorted(map(str, expected))
+    assert sorted(map(str, q.stream_missing_measures(spark, sf0001).collect())) == sorted(map(str, expected))
