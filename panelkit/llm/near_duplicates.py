@@ -15,7 +15,8 @@ The steps, each a Spark job over all documents:
    Candidates form groups, in which the full sets confirm the links.  Large groups are
    compared in blocks: first all with a few pivots, then the members that no pivot
    reached with the rest.
-4. Connected components of the confirmed links are the duplicate groups.
+4. Connected components of the confirmed links are the duplicate groups.  Only classes take
+   part in that search; each copy then takes the group of its class.
 
 A link of exactly the asked similarity is missed only if its sketches agree far
 less than they should, at most once in 300,000 by the binomial distribution.
@@ -244,6 +245,15 @@ def _only_marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
             .select("doc_id", "text"))
 
 
+def _repeated_ids(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links between the classes that hold texts of the same ``doc_id``."""
+    key = ["n_shingles", "key_a", "key_b"]
+    repeated = rows.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1").select("doc_id")
+    held = rows.select("doc_id", *key).join(repeated, "doc_id").join(classes.select("id", *key), key)
+    held = held.select("doc_id", F.col("id").alias("a")).distinct()
+    return held.join(held.groupBy("doc_id").agg(F.min("a").alias("b")), "doc_id").select("a", "b").where("a != b")
+
+
 def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The duplicate group of every document.
 
@@ -266,8 +276,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     found = materialize(docs.mapInArrow(_signatures(words, SKETCH), f"doc_id bigint, {schema}"), "near-duplicates")
     usable = found.where("n_shingles > 0 and doc_id is not null")
     classes = materialize(
-        usable.groupBy(*key).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"),
-                                 F.first("hashes").alias("hashes")), "near-duplicates")
+        usable.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("hashes").alias("hashes")),
+        "near-duplicates")
 
     groups = _candidate_groups(classes, percent)
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
@@ -280,10 +290,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     members = materialize(sets.groupBy("id", "group", "blocks", "block", *key).agg(
         F.first("hashes").alias("hashes")), "near-duplicates")
 
-    copies = (usable.join(classes.where("copies > 1").select("id", *key), key)
-              .select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
-    components = connected_components(_confirmed_links(members, percent).union(copies))
-    component = F.coalesce("component", "doc_id")
-    return (found.join(components, F.col("doc_id") == F.col("node"), "left")
+    links = _confirmed_links(members, percent).union(_repeated_ids(usable, classes))
+    found_groups = connected_components(links)
+    classes = classes.join(found_groups, F.col("id") == F.col("node"), "left").select(
+        *key, F.coalesce("component", "id").alias("component"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
+    return (found.select("doc_id", *key).join(classes, key, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"),
                     F.coalesce(F.col("doc_id") == component, F.lit(False)).alias("kept")))
