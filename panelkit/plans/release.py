@@ -77,7 +77,7 @@ def publish(panel: DataFrame, codebook: DataFrame, root: str, observations: Data
     files.write_codebook(codebook, codebook_csv)
 
     counts = [
-        ("data_csv", files.read_csv_text(spark, f"{base}/data_csv", columns).count()),
+        ("data_csv", files.read_csv_text(spark, f"{base}/data_csv", columns, multiline=True).count()),
         ("data_json", files.read_entity_json(spark, f"{base}/data_json").count()),
         ("data_parquet", spark.read.parquet(f"{base}/data_parquet").count()),
         ("codebook_csv", spark.read.options(**files.CSV_READ_OPTIONS).option("multiLine", "true")
@@ -99,7 +99,7 @@ def validate(spark: SparkSession, release: str, deprecated: DataFrame,
     """
     data_path, codebook_path = f"{release}/data_csv", f"{release}/codebook_csv"
     header = files.read_csv_header(spark, data_path)
-    data = files.read_csv_text(spark, data_path, header)
+    data = files.read_csv_text(spark, data_path, header, multiline=True)
     codebook = files.read_csv_text(spark, codebook_path, files.CODEBOOK_COLUMNS, multiline=True)
     names = spark.createDataFrame([(h,) for h in header], "column_name string")
 

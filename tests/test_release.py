@@ -128,7 +128,7 @@ def test_the_picked_dataset_is_published(spark, scratch):
                                      ("https://files.example/new/panel", "panel", "energy", "main", "2024-01-15", 1),
                                      ("/data/lost", "lost", "energy", "main", "latest", 0)], names)
     panel = spark.createDataFrame([("Tavon", 2000, "TAV", 5, 9.0, 1.5), ("Tavon", 2001, "TAV", 6, None, float("nan")),
-                                   ("Pell", 2000, None, None, None, 2.0)],
+                                   ("Pell\n\"Harbor\"", 2000, None, None, None, 2.0)],
                                   "country string, year int, iso_code string, population bigint, gdp double, co2 double")
     for column in panel.columns:
         panel = panel.withMetadata(column, {"description": f"About {column}", "unit": "", "source": "made up"})
@@ -142,6 +142,8 @@ def test_the_picked_dataset_is_published(spark, scratch):
         (artifact, "https://files.example/new/panel", count)
         for artifact, count in (("data_csv", 3), ("data_json", 2), ("data_parquet", 3), ("codebook_csv", 6))}
     first = current_release(spark, f"{scratch}/out")
+    nobody = spark.createDataFrame([], "name string")
+    assert {r.violations for r in rel.validate(spark, first, nobody).collect()} == {0}
     with pytest.raises(LookupError):
         publish("unknown")
     with pytest.raises(AnalysisException):
