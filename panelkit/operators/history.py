@@ -32,10 +32,12 @@ def observation_history(accepted: DataFrame) -> DataFrame:
     start no period, and neither do those that an earlier received one outranks.
     """
     ranked = F.struct("release", "received_at", "report_id", "value", "unit")
-    moments = (accepted.groupBy(*CELL, F.date_trunc("month", "received_at").alias("month"), "received_at")
-               .agg(F.max(ranked).alias("best")))
+    # dealt out once: all that is done within a month finds its rows together
+    dealt = (accepted.select(*CELL, F.date_trunc("month", "received_at").alias("month"), "received_at", ranked.alias("delivery"))
+             .where(" and ".join(f"{c} is not null" for c in [*CELL, "month"])).repartition(*CELL, "month"))
+    moments = dealt.groupBy(*CELL, "month", "received_at").agg(F.max("delivery").alias("best"))
     months = Window.partitionBy(*CELL).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    before = (accepted.groupBy(*CELL, F.date_trunc("month", "received_at").alias("month")).agg(F.max(ranked).alias("best"))
+    before = (moments.groupBy(*CELL, "month").agg(F.max("best").alias("best"))
               .select(*CELL, "month", F.max("best").over(months).alias("before")))
 
     within = Window.partitionBy(*CELL, "month").orderBy("received_at")

@@ -65,3 +65,9 @@ def test_history_of_the_given_tables(spark, sf0001, moment):
         value, unit = want[tuple(row[1:5])]
         assert row.unit == unit
         assert row.value is value if value is None else math.isclose(row.value, value, rel_tol=1e-6)
+
+
+def test_deliveries_are_dealt_out_once(spark):
+    history = observation_history(spark.createDataFrame([delivery(k, "r1", float(k), day(k)) for k in range(1, 9)], SCHEMA))
+    history.collect()
+    assert "ReusedExchange" in history._jdf.queryExecution().executedPlan().toString()
