@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from panelkit.operators.ingest import ingest_denominators
 from panelkit.plans import queries as q
 from panelkit.plans.build import PanelBuild
 from panelkit.sources.store import ObservationStore
@@ -177,3 +178,14 @@ def test_store_keeps_deliveries_merged_after_a_compaction(spark, root, scratch):
     assert len(store.live_batches()) == 1  # what the first snapshot covered stays covered
     store.merge(late, 0)  # a batch retried after a compaction
     assert sorted(map(tuple, store.read().collect())) == want
+
+
+def test_denominators_take_one_shuffle_of_unrepeated_rows(spark):
+    # made-up copies: one pair disagrees, one is missing in part
+    rows = [("Tavon", 2000, 5, 1.0), ("Tavon", 2000, 6, 1.0), ("Pell", 2000, 5, None), ("Pell", 2000, 5, float("nan")),
+            ("Orn", 2000, None, None)]
+    found = ingest_denominators(spark.createDataFrame(rows, "location string, year int, population bigint, gdp double"))
+    assert {tuple(r) for r in found.collect()} == {
+        ("Tavon", 2000, 6, 1.0, True), ("Pell", 2000, 5, None, False), ("Orn", 2000, None, None, False)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and plan.count("Aggregate") == 1
