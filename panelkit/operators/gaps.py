@@ -38,11 +38,18 @@ def _system(x: np.ndarray, stiffness: float) -> np.ndarray:
     return np.linalg.inv(whole)
 
 
-def left_out(x: np.ndarray, y: np.ndarray, stiffness: float) -> tuple[np.ndarray, np.ndarray]:
-    """Errors of estimating each inner value from all others, plain and divided by their expected size."""
-    inverse = _system(x, stiffness)[:len(x), :len(x)]
-    weight = np.diag(inverse)[1:-1]
-    pull = (inverse @ y)[1:-1]
+def left_out(x: np.ndarray, y: np.ndarray, stiffness: float | list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Errors of estimating each inner value from all others, plain and divided by their expected size.
+
+    With several stiffnesses, both have a column for each.  One decomposition serves them all: along its
+    directions, which leave out level and slope, a stiffness only adds to the variance.
+    """
+    free = np.linalg.qr(np.column_stack([np.ones(len(x)), x]), mode="complete")[0][:, 2:]
+    variance, turned = np.linalg.eigh(free.T @ _covariance(x, x) @ free)
+    directions = free @ turned
+    shrink = 1 / np.add.outer(np.maximum(variance, 0), stiffness)
+    weight = (directions ** 2 @ shrink)[1:-1]
+    pull = (directions @ (shrink.T * (directions.T @ y)).T)[1:-1]
     return pull / weight, pull / np.sqrt(weight)
 
 
@@ -64,29 +71,40 @@ def _points(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _trials(table: pa.Table) -> pa.Table:
-    """How each stiffness does on the inner values of one series."""
+    """The sum of squared errors of each stiffness on the inner values of one series."""
     years, y, known = _points(table.sort_by("year"))
-    found = [(s, *left_out(years[known], y, s)) for s in STIFFNESS]
-    size = len(y) - 2
-    return pa.table({"column": pa.array([table.column("column")[0].as_py()] * size * len(found), pa.string()),
-                     "stiffness": np.repeat([s for s, _, _ in found], size),
-                     "error": np.concatenate([e for _, e, _ in found]),
-                     "scaled": np.concatenate([z for _, _, z in found])})
+    errors, _ = left_out(years[known], y, STIFFNESS)
+    return pa.table({"column": pa.array([table.column("column")[0].as_py()] * len(STIFFNESS), pa.string()),
+                     "stiffness": STIFFNESS, "size": np.full(len(STIFFNESS), len(errors)),
+                     "squares": (errors ** 2).sum(axis=0)})
 
 
 def learn_settings(values: DataFrame, confidence: float) -> dict[str | None, tuple[float, float]]:
     """Stiffness and width of a range for each column, and under None those of all columns."""
     series = values.where("value > 0").groupBy("country", "column").agg(F.count("*").alias("known")).where("known > 2")
-    trials = (values.where("value > 0").join(series, ["country", "column"]).select("country", "column", "year", "value")
-              .groupBy("country", "column")
-              .applyInArrow(_trials, "column string, stiffness double, error double, scaled double"))
-    tried = trials.rollup("stiffness", "column").agg(
-        F.count("*").alias("size"), F.avg(F.col("error") ** 2).alias("loss"),
-        F.percentile_approx(F.abs("scaled"), confidence, 10000).alias("width"))
+    known = (values.where("value > 0").join(series, ["country", "column"]).select("country", "column", "year", "value")
+             .groupBy("country", "column"))
+    tried = (known.applyInArrow(_trials, "column string, stiffness double, size long, squares double")
+             .rollup("stiffness", "column").agg(F.sum("size").alias("size"), (F.sum("squares") / F.sum("size")).alias("loss")))
     # one row for each column of the panel
-    best = (tried.where(F.col("stiffness").isNotNull() & (F.col("column").isNull() | (F.col("size") >= ENOUGH)))
-            .groupBy("column").agg(F.min_by(F.struct("stiffness", "width"), "loss").alias("best")).collect())
-    return {None: UNTRIED} | {r["column"]: tuple(r["best"]) for r in best}
+    best = {r["column"]: r["best"] for r in
+            tried.where(F.col("stiffness").isNotNull() & (F.col("column").isNull() | (F.col("size") >= ENOUGH)))
+            .groupBy("column").agg(F.min_by("stiffness", "loss").alias("best")).collect()}
+    if not best:
+        return {None: UNTRIED}
+
+    def scaled(table: pa.Table) -> pa.Table:
+        """Scaled errors of one series at the best stiffness of its column, and at that of all columns."""
+        years, y, known = _points(table.sort_by("year"))
+        name = table.column("column")[0].as_py()
+        uses = [name, None] if name in best else [None]
+        _, errors = left_out(years[known], y, [best[use] for use in uses])
+        return pa.table({"column": pa.array([use for use in uses for _ in errors], pa.string()),
+                         "scaled": np.abs(errors).T.ravel()})
+
+    widths = (known.applyInArrow(scaled, "column string, scaled double").groupBy("column")
+              .agg(F.percentile_approx("scaled", confidence, 10000).alias("width")).collect())
+    return {r["column"]: (best[r["column"]], r["width"]) for r in widths}
 
 
 def estimated_gaps(values: DataFrame, confidence: float = 0.9) -> DataFrame:

@@ -46,3 +46,11 @@ def test_hidden_values_lie_in_their_ranges(spark):
     errors = [np.log(r.estimate) - hidden[r.country, r.year] for r in found]
     assert 0.85 <= np.mean(inside) <= 0.95
     assert np.square(errors).mean() < 0.95 * np.square(between).mean()
+
+
+def test_several_stiffnesses_at_once_give_the_errors_of_each():
+    x, y = np.array([0.0, 1, 2, 4, 7, 8, 12]), np.array([1.0, 1.2, 1.1, 1.9, 2.2, 2.0, 3.1])
+    together = left_out(x, y, [1.0, 50.0, 1e8])
+    for k, stiffness in enumerate([1.0, 50.0, 1e8]):
+        for many, one in zip(together, left_out(x, y, stiffness)):
+            assert np.allclose(many[:, k], one)
