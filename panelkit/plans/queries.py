@@ -660,9 +660,12 @@ def publish_release(spark: SparkSession, tables_dir: str, out: str | None = None
     ``reports`` replaces the stored emission deliveries, for example by those received
     up to some moment.
     """
-    b = PanelBuild(spark, tables_dir, replaced=None if reports is None else {"emission_reports": reports})
-    panel, codebook = release_inputs(b, table_name)
-    return rel.publish(panel, codebook, _out(spark, out, "releases"), b.observations)
+    rel.require_order(codebook_order_mismatches(spark, tables_dir, table_name))
+    root, release = _out(spark, out, "releases"), run_id()
+    replaced = None if reports is None else {"emission_reports": reports}
+    stored = rel.keep_observations(PanelBuild(spark, tables_dir, replaced=replaced).observations, root, release)
+    panel, codebook = release_inputs(PanelBuild(spark, tables_dir, observations=stored), table_name)
+    return rel.publish(panel, codebook, root, release)
 
 
 def refresh_release(spark: SparkSession, tables_dir: str, release_root: str) -> DataFrame:

@@ -19,8 +19,8 @@ from panelkit.operators.history import same_value
 from panelkit.operators.ingest import winning_reports
 from panelkit.operators.observations import CELL
 from panelkit.plans import release as rel
-from panelkit.plans.build import DENOMINATOR_COLUMNS, KEYS, PanelBuild, finished_panel
-from panelkit.session import materialize
+from panelkit.plans.build import DENOMINATOR_COLUMNS, KEYS, PanelBuild, by_entity, finished_panel
+from panelkit.session import materialize, run_id
 from panelkit.sources.tables import RawTables
 
 #: What indicators are derived from.
@@ -81,9 +81,11 @@ def refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     yearly = {name: getattr(tables, name).where(in_years) for name in ("energy_use", "denominators")}
     renewed = PanelBuild(spark, tables_dir, replaced=yearly, observations=observations.where(in_years)).denominated
     base = old.where(~in_years).select(*_BASE).unionByName(renewed.select(*_BASE))
-    rows = indicators.all_indicators(materialize(indicators.with_co2_including_luc(base), "refresh"))
+    rows = indicators.all_indicators(by_entity(materialize(indicators.with_co2_including_luc(base), "refresh")))
     codebook = PanelBuild(spark, tables_dir, observations=observations).published_codebook()
-    rel.publish(finished_panel(rows), codebook.withColumn("table_name", F.lit(rel.PANEL_TABLE)), root, observations)
+    release = run_id()
+    rel.keep_observations(observations, root, release)
+    rel.publish(finished_panel(rows), codebook.withColumn("table_name", F.lit(rel.PANEL_TABLE)), root, release)
 
     new = spark.read.parquet(f"{rel.latest_release(spark, root)}/data_parquet")
     return changed_records(old.where(in_years), new.where(in_years))

@@ -48,31 +48,39 @@ def observations_path(release: str) -> str:
     return f"{root}/_observations/{name}"
 
 
-def publish(panel: DataFrame, codebook: DataFrame, root: str, observations: DataFrame | None = None) -> DataFrame:
+def keep_observations(observations: DataFrame, root: str, release: str) -> DataFrame:
+    """Store what ``release`` is built from, and read it back, so that it is computed once."""
+    path = observations_path(f"{root.rstrip('/')}/{release}")
+    observations.write.parquet(path)
+    return observations.sparkSession.read.parquet(path)
+
+
+def require_order(mismatches: DataFrame) -> None:
+    """Fail with ``CodebookMismatch`` if codebook and data disagree at any position."""
+    bad = mismatches.limit(20).collect()
+    if bad:
+        raise CodebookMismatch(f"codebook and data column order differ at: {[tuple(r) for r in bad]}")
+
+
+def publish(panel: DataFrame, codebook: DataFrame, root: str, release: str | None = None) -> DataFrame:
     """Write ``panel`` and its ``codebook`` as one release under ``root``.
 
-    The panel is written to Parquet first; CSV and JSON are produced from that
-    Parquet copy, so the panel is computed once and a lost executor only
-    re-reads files.  Fails with ``CodebookMismatch`` before writing anything
-    when the codebook order differs from the data order.  ``observations``, those
-    that the panel was built from, let later deliveries be applied to the release.
+    Each format is made from ``panel`` itself, which should be derived from stored
+    rows: reading few stored columns again costs less than moving all published ones.
+    Fails with ``CodebookMismatch`` before writing anything
+    when the codebook order differs from the data order.  ``release`` names the release,
+    as for ``keep_observations``, which lets later deliveries be applied to it.
     Returns one row per artifact with the number of records read back from it.
     """
     spark = panel.sparkSession
     columns = ordered_columns(panel.columns)
-    mismatches = checks.order_mismatches(column_positions(spark, columns), codebook)
-    bad = mismatches.limit(20).collect()
-    if bad:
-        raise CodebookMismatch(f"codebook and data column order differ at: {[tuple(r) for r in bad]}")
+    require_order(checks.order_mismatches(column_positions(spark, columns), codebook))
 
-    release = run_id()
+    release = release or run_id()
     base = f"{root.rstrip('/')}/{release}"
-    if observations is not None:
-        observations.write.parquet(observations_path(base))
     with_column_metadata(panel.select(*columns), codebook).write.parquet(f"{base}/data_parquet")
-    stored = spark.read.parquet(f"{base}/data_parquet")
-    files.write_panel_csv(stored, f"{base}/data_csv")
-    files.write_entity_json(stored, f"{base}/data_json")
+    files.write_panel_csv(panel, f"{base}/data_csv")
+    files.write_entity_json(panel.select(*columns), f"{base}/data_json")
     codebook_csv = f"{base}/codebook_csv"
     files.write_codebook(codebook, codebook_csv)
 

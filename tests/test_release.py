@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from panelkit import config
 from panelkit.operators.shape import ordered_columns
+from panelkit.operators.shape import nest_by_entity
 from panelkit.plans import queries as q
 from panelkit.plans import release as rel
 from panelkit.plans.build import PanelBuild
@@ -149,3 +150,11 @@ def test_the_picked_dataset_is_published(spark, scratch):
     with pytest.raises(AnalysisException):
         publish("lost")
     assert current_release(spark, f"{scratch}/out") == first
+
+
+def test_published_rows_are_not_shuffled_again(spark, sf0001):
+    panel = PanelBuild(spark, sf0001).published
+    for rows in (panel.orderBy(F.asc_nulls_last("country"), F.asc_nulls_last("year")), nest_by_entity(panel)):
+        shuffles = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines()
+                    if "Exchange " in line and "BroadcastExchange" not in line]
+        assert shuffles and all("REPARTITION_BY_COL" in line for line in shuffles)
