@@ -131,11 +131,12 @@ def write_entity_json(panel: DataFrame, path: str) -> None:
     """One JSON document per entity: ISO code of its earliest year and yearly records.
 
     Whether the entity is an aggregate is stated once, beside the ISO code, if the
-    panel tells.  NULL fields are left out; values are written unrounded.
+    panel tells.  NULL fields are left out; values are written unrounded.  Every record
+    repeats all its column names, so the files are compressed.
     """
     attributes = ["iso_code", *[c for c in panel.columns if c == "is_aggregate"]]
     docs = nest_by_entity(panel, attributes)
-    docs.select(config.ENTITY, *attributes, "data").write.option("ignoreNullFields", "true").json(path)
+    docs.select(config.ENTITY, *attributes, "data").write.options(ignoreNullFields="true", compression="gzip").json(path)
 
 
 ENTITY_DOCUMENT = T.StructType([
