@@ -68,6 +68,7 @@ def small(spark):
         "locations": [location(1, "Tavon"), location(2, "Pell Harbor"), location(3, "Tavon Ships", "special")],
         "entity_folds": [("Tavon Ships", "Tavon")],
         "group_members": [("North", "continent", "Tavon")],
+        "panel_indicators": [(c, c, None, None, None, None, [], []) for c in config.PUBLISHED_COLUMNS],
         "emission_reports": [
             total(1, "Tavon", 2000, 1.0, first), total(2, "Tavon", 2001, 2.0, first), total(3, "Pell Harbor", 2000, 3.0, first),
             total(4, "Pell Harbor", 2000, 3.0, later), total(5, "Tavon Ships", 2001, 4.0, later), total(6, "Pell Harbor", 2002, 5.0, later)],
