@@ -23,7 +23,7 @@ from panelkit.operators.trends import trend_periods
 from panelkit.plans import release as rel
 from panelkit.plans.build import KEYS, PanelBuild
 from panelkit.plans.refresh import refresh
-from panelkit.session import materialize, run_id, work_dir
+from panelkit.session import many_columns, materialize, run_id, work_dir
 from panelkit.sources import files
 from panelkit.sources.catalog import (
     column_summary, documented_table, latest_version, moved_below, picked_path, scan_with_metadata)
@@ -639,7 +639,9 @@ def load_documented_panel(spark: SparkSession, tables_dir: str, out: str | None
     """Store the published panel with its column metadata, load both, and list the loaded columns."""
     b = PanelBuild(spark, tables_dir)
     path = f"{_out(spark, out, 'documented_panel')}/{run_id()}"
-    rel.with_column_metadata(b.published, b.published_codebook()).write.parquet(path)
+    panel = rel.with_column_metadata(b.published, b.published_codebook())
+    with many_columns(spark):
+        panel.write.parquet(path)
     return column_summary(*scan_with_metadata(spark, path))
 
 

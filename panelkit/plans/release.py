@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit.operators import checks
 from panelkit.operators.shape import ordered_columns
-from panelkit.session import materialize, run_id
+from panelkit.session import many_columns, materialize, run_id
 from panelkit.sources import files
 from panelkit.sources.store import current_release, write_release_commit
 
@@ -78,9 +78,10 @@ def publish(panel: DataFrame, codebook: DataFrame, root: str, release: str | Non
 
     release = release or run_id()
     base = f"{root.rstrip('/')}/{release}"
-    with_column_metadata(panel.select(*columns), codebook).write.parquet(f"{base}/data_parquet")
-    files.write_panel_csv(panel, f"{base}/data_csv")
-    files.write_entity_json(panel.select(*columns), f"{base}/data_json")
+    with many_columns(spark):
+        with_column_metadata(panel.select(*columns), codebook).write.parquet(f"{base}/data_parquet")
+        files.write_panel_csv(panel, f"{base}/data_csv")
+        files.write_entity_json(panel.select(*columns), f"{base}/data_json")
     codebook_csv = f"{base}/codebook_csv"
     files.write_codebook(codebook, codebook_csv)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelkit import config
 from panelkit.operators.shape import ordered_columns
 from panelkit.operators.shape import nest_by_entity
+from panelkit.plans import build
 from panelkit.plans import queries as q
 from panelkit.plans import release as rel
 from panelkit.plans.build import PanelBuild
@@ -158,3 +159,18 @@ def test_published_rows_are_not_shuffled_again(spark, sf0001):
         shuffles = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines()
                     if "Exchange " in line and "BroadcastExchange" not in line]
         assert shuffles and all("REPARTITION_BY_COL" in line for line in shuffles)
+
+
+def test_wide_panels_are_stored_without_overlong_methods(spark, sf0001, monkeypatch):
+    setting, seen = "spark.sql.codegen.hugeMethodLimit", []
+    before = spark.conf.get(setting, None)
+    monkeypatch.setattr(build, "materialize", lambda rows: seen.append(spark.conf.get(setting)) or rows)
+    PanelBuild(spark, sf0001).folded
+    assert seen == ["8000"] and spark.conf.get(setting, None) == before
+
+
+def test_the_latest_year_comes_from_a_stored_panel(spark, sf0001):
+    b = PanelBuild(spark, sf0001)
+    assert b.folded.columns
+    b.tables = None  # the deliveries must not be read again
+    assert b.latest_year_value == PanelBuild(spark, sf0001).latest_year_value
